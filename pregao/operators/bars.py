@@ -78,6 +78,15 @@ def ranked_days(daily: DataFrame, first_day: dt.date, name: str = "recency") ->
             .withColumn(name, F.row_number().over(w).cast("long")))
 
 
+def with_recency(daily: DataFrame, first_day: dt.date, name: str = "recency") -> DataFrame:
+    """Add ``name``: the day's number from the latest among days on or after
+    ``first_day`` (1 = latest), NULL for older days. Keeps every row, so one
+    pass serves both recent-session and calendar periods."""
+    recent = F.when(F.col("day") >= F.lit(first_day), F.col("day"))
+    w = Window.partitionBy("ticker").orderBy(recent.desc_nulls_last())
+    return daily.withColumn(name, F.when(recent.isNotNull(), F.row_number().over(w).cast("long")))
+
+
 def last_n_days(daily: DataFrame, first_day: dt.date, n: int) -> DataFrame:
     """The ``n`` latest days per ticker on or after ``first_day`` (top-k per group)."""
     return ranked_days(daily, first_day).filter(F.col("recency") <= n)

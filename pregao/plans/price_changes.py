@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.functions.expressions import rounded_pct_change, signed_pct
 from pregao.functions.periods import as_date, calendar_periods
-from pregao.operators.bars import daily_closes
+from pregao.operators.bars import daily_closes, with_recency
 from pregao.operators.companies import ticker_labels
 from pregao.sources.tables import read_table
 
@@ -38,11 +38,7 @@ def period_endpoints(bars: DataFrame, as_of: dt.date, sessions: int = SESSIONS)
     periods = calendar_periods(as_of)
     month_cutoff = periods[0].cutoff
     daily = daily_closes(bars)
-    # Number only the recent days; older days keep a NULL recency.
-    recent = F.when(F.col("day") >= F.lit(month_cutoff), F.col("day"))
-    w = Window.partitionBy("ticker").orderBy(F.col("_recent").desc_nulls_last())
-    numbered = (daily.withColumn("_recent", recent)
-                .withColumn("_k", F.when(F.col("_recent").isNotNull(), F.row_number().over(w))))
+    numbered = with_recency(daily, month_cutoff, "_k")
     aggs = [F.max("day").alias("last_day"),
             F.max_by("close", "day").alias("last_close")]
     in_5d = F.col("_k") <= sessions
