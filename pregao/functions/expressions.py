@@ -6,6 +6,8 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,9 +87,16 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(col(ts))
 
 
+def ntz_literal(value: dt.date | dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal (midnight for a date), independent of any time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """Epoch seconds to a UTC wall-clock TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestampadd("SECOND", col(seconds).cast("long"),
+    return F.timestamp_add("SECOND", col(seconds).cast("long"),
                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 

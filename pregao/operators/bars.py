@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregao.functions.expressions import bar_order, day_of
+from pregao.functions.expressions import bar_order, day_of, ntz_literal
 from pregao.schemas import BAR_VALUES
 
 BAR_COLUMNS = ["ticker", "ts", *BAR_VALUES]
@@ -29,8 +29,7 @@ def since(bars: DataFrame, first_day: dt.date | None) -> DataFrame:
     """Keep bars from ``first_day`` on, as a ts predicate Parquet can push down."""
     if first_day is None:
         return bars
-    start = dt.datetime.combine(first_day, dt.time())
-    return bars.filter(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+    return bars.filter(F.col("ts") >= ntz_literal(first_day))
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:

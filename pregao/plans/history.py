@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pregao.functions.expressions import day_of
+from pregao.functions.expressions import day_of, ntz_literal
 from pregao.functions.periods import add_months
 from pregao.operators.bars import (
     BAR_COLUMNS, daily_bars, daily_closes, last_n_days, rows_at_latest_ts, with_day)
+from pregao.operators.bars import since as since_day
 from pregao.schemas import BAR_VALUES
 from pregao.sources.tables import read_table
 
@@ -50,8 +51,7 @@ def ticker_bounds(bars: DataFrame) -> DataFrame:
 
 def last_sessions(bars: DataFrame, since: dt.date = SESSION_CUTOFF, n: int = 5) -> DataFrame:
     """ticker, day, recency, close: each ticker's ``n`` latest days on or after ``since``."""
-    return (last_n_days(daily_closes(bars.filter(F.col("ts") >= F.lit(dt.datetime.combine(
-                since, dt.time())).cast("timestamp_ntz"))), since, n)
+    return (last_n_days(daily_closes(since_day(bars, since)), since, n)
             .select("ticker", "day", "recency", "close"))
 
 
@@ -141,8 +141,8 @@ def missing_sessions(bars: DataFrame, share: float = TRADING_DAY_SHARE) -> DataF
 def trailing_price_stats(bars: DataFrame, as_of: dt.date = REPORT_DATE,
                          sessions: int = TRAILING_SESSIONS) -> DataFrame:
     """ticker, high_52w, low_52w, avg_200, sessions_200 from stored bars up to ``as_of``."""
-    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    daily = daily_closes(bars.filter(F.col("ts") < F.lit(end).cast("timestamp_ntz")))
+    end = as_of + dt.timedelta(days=1)
+    daily = daily_closes(bars.filter(F.col("ts") < ntz_literal(end)))
     year_start = add_months(as_of, -12)
     w = Window.partitionBy("ticker").orderBy(F.col("day").desc())
     ranked = daily.withColumn("_k", F.row_number().over(w))
