@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.expressions import from_epoch_seconds, ntz_literal
 from pregao.schemas import BAR_VALUES, QUOTE_FIELDS
-from pregao.sources.json import has_keys, json_array, json_object, number
+from pregao.sources.json import has_keys, json_array, number
 
 # Keys of one bar in the provider's historicalDataPrice array, and the bar
 # column each value lands in.
@@ -26,14 +26,18 @@ BAR_VALUE_KEYS = {"open": "open", "high": "high", "low": "low", "close": "close"
                   "volume": "volume", "adjusted_close": "adjustedClose"}
 
 
-def _first_result(payloads: DataFrame) -> DataFrame:
-    body = json_object("body")
-    results = json_array(body.getItem("results"))
-    return payloads.select(
-        "*",
-        body.isNotNull().alias("_is_object"),
-        results.alias("_results"),
-        json_object(F.get(results, 0)).alias("_first"))
+def _body_schema() -> str:
+    """One parse of the body: every header field as raw text, bars as raw JSON text."""
+    fields = ", ".join(f"`{key}`: string" for key, _, _ in QUOTE_FIELDS)
+    return f"struct<results: array<struct<{fields}, historicalDataPrice: string>>>"
+
+
+def _bar_maps(text: F.Column) -> F.Column:
+    """The bar array as maps; an array holding a non-object element is parsed
+    element by element so the other bars survive."""
+    whole = F.from_json(text, "array<map<string,string>>")
+    each = F.transform(json_array(text), lambda e: F.from_json(e, "map<string,string>"))
+    return F.coalesce(whole, each)
 
 
 def _usable_bar(bar: F.Column) -> F.Column:
@@ -44,14 +48,21 @@ def _usable_bar(bar: F.Column) -> F.Column:
 def quote_elements(payloads: DataFrame) -> DataFrame:
     """Payloads with their first result and a usable-bar flag.
 
-    Columns: the payload's columns, ``_is_object``, ``_results``, ``_first``,
-    ``_bars`` (bar maps) and ``has_bar``.
+    The body is parsed once; the bar array once more into maps, which tell
+    a missing key from a NULL value. Adds ``_is_object``, ``_results``
+    (result count), ``_first`` (header struct), ``_bars`` and ``has_bar``.
     """
-    first = _first_result(payloads)
-    bars = F.transform(json_array(F.col("_first").getItem("historicalDataPrice")),
-                       lambda e: F.from_json(e, "map<string,string>"))
-    return (first.withColumn("_bars", bars)
-            .withColumn("has_bar", F.coalesce(F.exists("_bars", _usable_bar), F.lit(False))))
+    text = F.col("body")
+    parsed = F.when(text.rlike(r"^\s*\{"), F.from_json(text, _body_schema()))
+    # Each parse runs inside a one-row generator: a later filter on its result
+    # cannot be pushed below it and re-run the parse.
+    first = payloads.select("*", F.inline(F.array(F.struct(parsed.alias("_doc")))))
+    first = first.select("*", F.col("_doc").isNotNull().alias("_is_object"),
+                         F.size("_doc.results").alias("_results"),
+                         F.get(F.col("_doc.results"), 0).alias("_first")).drop("_doc")
+    bars = first.select("*", F.inline(F.array(F.struct(
+        _bar_maps(F.col("_first.historicalDataPrice")).alias("_bars")))))
+    return bars.withColumn("has_bar", F.coalesce(F.exists("_bars", _usable_bar), F.lit(False)))
 
 
 def parse_quote_bars(payloads: DataFrame) -> DataFrame:
@@ -59,7 +70,7 @@ def parse_quote_bars(payloads: DataFrame) -> DataFrame:
 
     Bars whose six values are all NULL are dropped; ticker is the requested one.
     """
-    el = quote_elements(payloads).filter(F.col("has_bar"))
+    el = quote_elements(payloads)
     exploded = el.select("payload_id", "run_id", "fetched_at", "ticker",
                          F.posexplode("_bars").alias("_pos", "_bar"))
     bars = exploded.filter(_usable_bar(F.col("_bar"))).select(
@@ -79,7 +90,7 @@ def parse_quote_headers(payloads: DataFrame) -> DataFrame:
     first = F.col("_first")
     cols = []
     for key, name, dtype in QUOTE_FIELDS:
-        raw = first.getItem(key)
+        raw = first.getField(key)
         cols.append((number(raw) if dtype.simpleString() == "double" else raw).alias(name))
     return el.select("payload_id", *cols)
 
@@ -88,7 +99,7 @@ def quote_rejects(payloads: DataFrame) -> DataFrame:
     """payload_id, run_id, ticker, http_status, reason for payloads without a usable bar."""
     el = quote_elements(payloads)
     reason = (F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit("bad_body"))
-              .when(F.coalesce(F.size("_results"), F.lit(0)) <= 0, F.lit("no_results"))
+              .when(F.coalesce(F.col("_results"), F.lit(0)) <= 0, F.lit("no_results"))
               .when(~F.col("has_bar"), F.lit("no_bars")))
     return (el.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("payload_id", "run_id", "ticker", "http_status", "reason"))
