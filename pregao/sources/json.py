@@ -35,8 +35,7 @@ def json_array(text: Column | str) -> Column:
 
 def number(text: Column | str) -> Column:
     """A double from a JSON number or numeric text; NULL otherwise (NaN included)."""
-    d = _c(text).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.nanvl(_c(text).try_cast("double"), F.lit(None).cast("double"))
 
 
 def integral(text: Column | str) -> Column:
