@@ -5,8 +5,8 @@ must be refreshed by rewriting only the months a batch touches. Plain
 Parquet cannot delete rows or swap partitions atomically, so every table in
 the store is a list of data folders named by a small manifest:
 
-    <root>/<table>/data/<version>/[<part>=<value>/]part-*.parquet
-    <root>/<table>/_log/<version>/part-*.json     one row per data folder
+    <root>/<table>/data/<version>-<id>/[<part>=<value>/]part-*.parquet
+    <root>/<table>/_log/<version>-<id>/part-*.json     one row per data folder
 
 A write stages its rows in a new ``data/<version>`` folder first; only when
 that job has committed is the manifest of the new version written, and
@@ -22,6 +22,7 @@ file-system calls of its own and works on any Hadoop-compatible folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -34,6 +35,7 @@ _MANIFEST = T.StructType([
     T.StructField("part", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("written_at", T.StringType()),
+    T.StructField("tag", T.LongType()),
 ])
 
 _WHOLE = ""
@@ -53,8 +55,14 @@ class TableStore:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _manifest(self, name: str) -> list[tuple[int, str, str]]:
-        """Entries of the newest committed manifest: (version, part, path)."""
+    @staticmethod
+    def _folder(version: int) -> str:
+        """A folder name no earlier attempt can have used, so a retried write
+        never meets the leftovers of a failed one."""
+        return f"{version:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _manifest(self, name: str) -> list[tuple[int, str, str, int | None]]:
+        """Entries of the newest committed manifest: (version, part, path, tag)."""
         log = f"{self._table(name)}/_log"
         try:
             rows = (self.spark.read.schema(_MANIFEST).json(f"{log}/*")
@@ -65,17 +73,22 @@ class TableStore:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return [(r["version"], r["part"], r["path"]) for r in rows]
+        return [(r["version"], r["part"], r["path"], r["tag"]) for r in rows]
 
     def version(self, name: str) -> int:
         entries = self._manifest(name)
-        return max((v for v, _, _ in entries), default=0)
+        return max((v for v, _, _, _ in entries), default=0)
+
+    def tag(self, name: str) -> int | None:
+        """The tag the newest version was published with (e.g. a stream batch id)."""
+        tags = [t for _, _, _, t in self._manifest(name) if t is not None]
+        return max(tags) if tags else None
 
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
 
     def partitions(self, name: str) -> dict[str, str]:
-        return {part: path for _, part, path in self._manifest(name)}
+        return {part: path for _, part, path, _ in self._manifest(name)}
 
     # -- reading -----------------------------------------------------------
     def read(self, name: str, schema: T.StructType,
@@ -91,24 +104,25 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     # -- writing -----------------------------------------------------------
-    def _commit(self, name: str, version: int, entries: dict[str, str]) -> None:
+    def _commit(self, name: str, version: int, entries: dict[str, str],
+                tag: int | None = None) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(version, part, path, stamp) for part, path in sorted(entries.items())]
+        rows = [(version, part, path, stamp, tag) for part, path in sorted(entries.items())]
         if not rows:
-            rows = [(version, _WHOLE, None, stamp)]
+            rows = [(version, _WHOLE, None, stamp, tag)]
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
-         .write.mode("errorifexists").json(f"{self._table(name)}/_log/{version:08d}"))
+         .write.mode("errorifexists").json(f"{self._table(name)}/_log/{self._folder(version)}"))
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, tag: int | None = None) -> int:
         """Stage ``df`` as a new version and publish it as the whole table."""
         version = self.version(name) + 1
-        path = f"{self._table(name)}/data/{version:08d}"
+        path = f"{self._table(name)}/data/{self._folder(version)}"
         df.write.mode("errorifexists").parquet(path)
-        self._commit(name, version, {_WHOLE: path})
+        self._commit(name, version, {_WHOLE: path}, tag)
         return version
 
     def replace_partitions(self, name: str, df: DataFrame, part_col: str,
-                           affected: Sequence[str]) -> int:
+                           affected: Sequence[str], tag: int | None = None) -> int:
         """Rewrite the partitions listed in ``affected`` with the rows of ``df``.
 
         ``df`` must hold the complete new content of those partitions (and
@@ -117,7 +131,7 @@ class TableStore:
         """
         version = self.version(name) + 1
         current = {p: path for p, path in self.partitions(name).items() if path}
-        base = f"{self._table(name)}/data/{version:08d}"
+        base = f"{self._table(name)}/data/{self._folder(version)}"
         staged = df.withColumn(part_col, F.col(part_col).cast("string"))
         staged.write.mode("errorifexists").partitionBy(part_col).parquet(base)
         entries = {p: path for p, path in current.items() if p not in set(affected)}
@@ -125,7 +139,7 @@ class TableStore:
             value = unquote(folder)
             key = NULL_PART if folder == _NULL_FOLDER else value
             entries[key] = f"{base}/{part_col}={folder}"
-        self._commit(name, version, entries)
+        self._commit(name, version, entries, tag)
         return version
 
     def _written_partitions(self, base: str, schema: T.StructType, part_col: str) -> set[str]:

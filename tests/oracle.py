@@ -11,11 +11,15 @@ from pathlib import Path
 
 import duckdb
 
-PLANS = Path(__file__).resolve().parent.parent / "pregao" / "plans"
+PACKAGE = Path(__file__).resolve().parent.parent / "pregao"
 
 
 def reference_sql(name: str) -> str:
-    return (PLANS / f"{name}.sql").read_text()
+    for sub in ("plans", "streaming"):
+        path = PACKAGE / sub / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
