@@ -25,6 +25,7 @@ from pregao.schemas import (
     REFRESH_STAMP, REJECTS)
 from pregao.session import scratch_path
 from pregao.sources import company_data, quotes, screener
+from pregao.sources.csv_stage import export_csv, load_csv_folder
 from pregao.sources.store import TableStore
 from pregao.sources.tables import read_table
 
@@ -241,3 +242,13 @@ def run_dividend_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected dividend series under ``root``, with the first reason that applies."""
     return company_data.dividend_rejects(read_table(spark, root, "ticker_payloads"),
                                          CURRENT_YEAR)
+
+
+def run_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the fundamentals snapshot under ``root`` as CSV, load it back by its
+    declared schema and return the rows read back."""
+    folder = scratch_path(spark, "csv")
+    names = export_csv({"company_metrics": read_table(spark, root, "company_metrics")}, folder)
+    store = fresh_store(spark)
+    load_csv_folder(spark, folder, names, {"company_metrics": FUNDAMENTALS}, store)
+    return store.read("company_metrics", FUNDAMENTALS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pregao.operators.companies import ticker_universe
 from pregao.operators.runs import load_audit, run_status
@@ -25,3 +26,39 @@ def run_load_audit(spark: SparkSession, root: str) -> DataFrame:
 def run_ticker_universe(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tickers of the fundamentals snapshot under ``root``."""
     return ticker_universe(read_table(spark, root, "company_metrics"))
+
+
+def fetch_failure_rates(quote_payloads: DataFrame, ticker_payloads: DataFrame) -> DataFrame:
+    """Per loading run: payloads, unusable ones, non-200 answers and the unusable rate.
+
+    A quote response is usable when it is an object with a non-empty
+    ``results`` array; a company-data response when it is a JSON array.
+    """
+    results = F.json_array_length(F.get_json_object("body", "$.results"))
+    quote_ok = F.coalesce(F.col("body").rlike(r"^\s*\{") & (results > 0), F.lit(False))
+    data_ok = F.coalesce(F.col("body").rlike(r"^\s*\[")
+                         & F.json_array_length("body").isNotNull(), F.lit(False))
+    q = quote_payloads.select("run_id", F.lit("quote").alias("feed"), F.lit(True).alias("_is_quote"),
+                              "fetched_at", "http_status", (~quote_ok).alias("_bad"))
+    t = ticker_payloads.select("run_id", "feed", F.lit(False).alias("_is_quote"), "fetched_at",
+                               "http_status", (~data_ok).alias("_bad"))
+    both = q.unionByName(t)
+    return (both.groupBy("run_id")
+            .agg(F.max(F.col("_is_quote")).alias("_is_quote"),
+                 F.min(F.when(~F.col("_is_quote"), F.col("feed"))).alias("_feed"),
+                 F.count(F.lit(1)).cast("long").alias("payloads"),
+                 F.count(F.when(F.col("_bad"), F.lit(1))).cast("long").alias("unusable"),
+                 F.count(F.when(F.col("http_status") != 200, F.lit(1))).cast("long")
+                 .alias("non_200"),
+                 F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
+            .select("run_id",
+                    F.when(F.col("_is_quote"), F.lit("quote")).otherwise(F.col("_feed"))
+                    .alias("feed"), "payloads", "unusable", "non_200",
+                    (F.col("unusable") / F.col("payloads")).alias("unusable_rate"),
+                    "first_fetch", "last_fetch"))
+
+
+def run_fetch_failure_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable-response rates per loading run under ``root``."""
+    return fetch_failure_rates(read_table(spark, root, "quote_payloads"),
+                               read_table(spark, root, "ticker_payloads"))
