@@ -59,8 +59,12 @@ def fixed2(x: Column | str) -> Column:
 
 
 def signed_pct(x: Column | str, plus_on_zero: bool = True) -> Column:
-    """'+1.23%' / '-1.23%'. Zero takes a plus sign only when ``plus_on_zero``."""
-    x = col(x)
+    """'+1.23%' / '-1.23%'. Zero takes a plus sign only when ``plus_on_zero``.
+
+    The sign is decided on the value rounded to cents, so a tiny loss shows
+    as zero rather than as a signed zero.
+    """
+    x = round2(x)
     positive = (x >= 0) if plus_on_zero else (x > 0)
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(positive, F.concat(F.lit("+"), fixed2(x), F.lit("%")))
