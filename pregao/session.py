@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp arithmetic and
 # adaptive execution, which re-plans joins and shuffle partitions from runtime
@@ -68,11 +67,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
 
-
-def ensure_local_dir(path: str) -> None:
-    if path.startswith("file:"):
-        path = path[5:]
-    os.makedirs(path, exist_ok=True)
+    Used where a small intermediate result (for example one row per ticker)
+    feeds several branches of a plan: without it each branch would re-run
+    the whole upstream plan, including the scan of the price history. The
+    copy cuts the lineage, so a lost executor never forces that recompute.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
