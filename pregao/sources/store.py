@@ -62,17 +62,28 @@ class TableStore:
         return f"{version:08d}-{uuid.uuid4().hex[:8]}"
 
     def _manifest(self, name: str) -> list[tuple[int, str, str, int | None]]:
-        """Entries of the newest committed manifest: (version, part, path, tag)."""
+        """Entries of the newest committed manifest: (version, part, path, tag).
+
+        The reader's file listing names the committed manifest folders (a
+        folder still being written only holds hidden temporary files); only
+        the newest one is read.
+        """
         log = f"{self._table(name)}/_log"
         try:
-            rows = (self.spark.read.schema(_MANIFEST).json(f"{log}/*")
-                    .filter(F.col("version") == self.spark.read.schema(_MANIFEST)
-                            .json(f"{log}/*").agg(F.max("version")).scalar())
-                    .collect())
+            files = self.spark.read.schema(_MANIFEST).json(f"{log}/*").inputFiles()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
+        folders = {}
+        for f in files:
+            folder = f.rstrip("/").rsplit("/", 2)[-2]
+            folders.setdefault(int(folder.split("-", 1)[0]), set()).add(folder)
+        if not folders:
+            return []
+        newest = max(folders)
+        paths = [f"{log}/{folder}" for folder in sorted(folders[newest])]
+        rows = self.spark.read.schema(_MANIFEST).json(paths).collect()
         return [(r["version"], r["part"], r["path"], r["tag"]) for r in rows]
 
     def version(self, name: str) -> int:

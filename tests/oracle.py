@@ -52,12 +52,36 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _coarse(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return ("f", float(f"{v:.6g}"))
+    return ("v", str(v))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(x) and math.isnan(y))
+    return _norm(x) == _norm(y)
+
+
+def _close_rows(got, expected) -> bool:
+    """Row multisets equal up to float summation order (relative 1e-9)."""
+    def key(row):
+        return tuple(_coarse(v) for v in row)
+    for g, e in zip(sorted(got, key=key), sorted(expected, key=key)):
+        if len(g) != len(e) or not all(_close(x, y) for x, y in zip(g, e)):
+            return False
+    return True
+
+
 def assert_same(spark_df, root: str, sql: str) -> None:
     cols, expected = duck_rows(root, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (
         spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
     a, b = normalise(got), normalise(expected)
+    if a != b and len(got) == len(expected) and _close_rows(got, expected):
+        return
     if a != b:
         extra = list((a - b).items())[:5]
         missing = list((b - a).items())[:5]

@@ -10,7 +10,8 @@ import math
 from pyspark.sql import functions as F
 
 from oracle import duck_rows
-from pregao.plans import close_series, loads, overview, price_changes, prices, valuation
+from pregao.plans import (
+    close_series, fundamentals, loads, overview, price_changes, prices, valuation)
 from pregao.plans.price_changes import price_change_values
 from pregao.sources.tables import read_table
 
@@ -86,3 +87,21 @@ def test_close_series_pushes_the_date_filter_into_the_scan(spark, sf_small):
     plan = _formatted(close_series.run_close_series(spark, sf_small))
     assert "PushedFilters: [GreaterThanOrEqual(ts,2019-12-31T00:00)" in plan
     assert "ReadSchema: struct<ticker:string,ts:timestamp_ntz,close:double>" in plan
+
+
+def test_sector_overview_against_exact_figures(spark, sf_small):
+    got = {r["sector"]: r for r in fundamentals.run_sector_overview(spark, sf_small).collect()}
+    _, exact = duck_rows(sf_small, """
+        SELECT sector, count(DISTINCT company_id), count(DISTINCT ticker),
+               list_sort(list(pe) FILTER (WHERE pe > 0)), sum(market_cap)
+        FROM (SELECT DISTINCT * FROM company_metrics) t GROUP BY sector""")
+    assert set(got) == {row[0] for row in exact}
+    for sector, companies, tickers, pes, cap in exact:
+        row = got[sector]
+        assert (row["companies"], row["tickers"]) == (companies, tickers)
+        assert (row["market_cap"] is None and cap is None) or abs(row["market_cap"] - cap) < 1e-3
+        if pes:
+            rank = max(1, math.ceil(0.5 * len(pes)))
+            assert row["median_pe"] in pes[max(0, rank - 2): rank + 1]
+        else:
+            assert row["median_pe"] is None
