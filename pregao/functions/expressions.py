@@ -25,9 +25,12 @@ def col(c: Column | str) -> Column:
 
 
 def no_negative_zero(x: Column | str) -> Column:
-    """Map -0.0 to 0.0 so that a tiny loss never prints as a signed zero."""
-    x = col(x)
-    return F.when(x == 0, F.lit(0.0)).otherwise(x)
+    """Map -0.0 to 0.0 so that a tiny loss never prints as a signed zero.
+
+    Adding +0.0 does it in IEEE arithmetic (-0.0 + 0.0 is +0.0) and refers to
+    ``x`` once, which keeps nested expressions small.
+    """
+    return col(x) + F.lit(0.0)
 
 
 def round2(x: Column | str) -> Column:

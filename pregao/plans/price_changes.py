@@ -79,9 +79,13 @@ def price_changes(bars: DataFrame, fundamentals: DataFrame,
     """
     as_of = as_date(as_of)
     ends = period_endpoints(bars, as_of)
-    changes = [signed_pct(rounded_pct_change("last_close", f"base_close_{code}"))
-               .alias(f"change_{code}") for code in _codes()]
-    report = ends.select("ticker", F.col("last_close").alias("price"), *changes)
+    # Numbers first, display text in a second projection over plain columns.
+    numbers = ends.select("ticker", F.col("last_close").alias("price"),
+                          *[rounded_pct_change("last_close", f"base_close_{code}")
+                            .alias(f"_c_{code}") for code in _codes()])
+    report = numbers.select("ticker", "price",
+                            *[signed_pct(f"_c_{code}").alias(f"change_{code}")
+                              for code in _codes()])
     return (report.join(ticker_labels(fundamentals), "ticker", "left")
             .select("ticker", "price", "change_5d", "change_1m", "change_6m", "change_ytd",
                     "change_1y", "change_5y", "label"))
