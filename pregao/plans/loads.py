@@ -79,7 +79,7 @@ def load_prices(store: TableStore, payloads: DataFrame, day: dt.date = prices.BA
     bars = prices.batch_bars(payloads, day).cache()
     prices.apply_batch(store, prices.one_bar_per_day(bars), scope)
     store.replace("quotes", quotes.parse_quote_headers(batch_payloads).drop("payload_id"))
-    store.replace("latest_bars", prices.batch_latest_bars(payloads, day))
+    store.replace("latest_bars", prices.latest_of_bars(bars))
     bars.unpersist()
     return _audit(store, {"bars": BARS, "quotes": QUOTES, "latest_bars": BARS})
 

@@ -52,7 +52,12 @@ def latest_batch_bar(bars: DataFrame) -> DataFrame:
 
 def batch_latest_bars(payloads: DataFrame, day: dt.date | None = BATCH_DAY) -> DataFrame:
     """Every batch bar at its ticker's greatest batch ts (ties and repeats kept)."""
-    return rows_at_latest_ts(batch_bars(payloads, day).select(*BAR_COLUMNS))
+    return latest_of_bars(batch_bars(payloads, day))
+
+
+def latest_of_bars(bars: DataFrame) -> DataFrame:
+    """Every parsed bar at its ticker's greatest ts (ties and repeats kept)."""
+    return rows_at_latest_ts(bars.select(*BAR_COLUMNS))
 
 
 def refresh_history(history: DataFrame, batch: DataFrame, scope: str = "ticker") -> DataFrame:
@@ -129,9 +134,8 @@ def apply_batch(store: TableStore, batch: DataFrame, scope: str = "ticker") -> i
 
 
 def quote_headers_with_time(payloads: DataFrame) -> DataFrame:
-    """Quote headers with the payload's fetched_at."""
-    headers = parse_quote_headers(payloads)
-    return headers.join(payloads.select("payload_id", "fetched_at"), "payload_id")
+    """Quote headers with the payload's fetched_at (one pass over the payloads)."""
+    return parse_quote_headers(payloads, keep=("fetched_at",))
 
 
 def latest_quotes(payloads: DataFrame) -> DataFrame:

@@ -84,15 +84,16 @@ def parse_quote_bars(payloads: DataFrame) -> DataFrame:
     return bars.filter(any_value)
 
 
-def parse_quote_headers(payloads: DataFrame) -> DataFrame:
-    """payload_id and the 27 header fields of each payload with a usable bar."""
+def parse_quote_headers(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """payload_id and the 27 header fields of each payload with a usable bar
+    (plus the payload columns named in ``keep``)."""
     el = quote_elements(payloads).filter(F.col("has_bar"))
     first = F.col("_first")
     cols = []
     for key, name, dtype in QUOTE_FIELDS:
         raw = first.getField(key)
         cols.append((number(raw) if dtype.simpleString() == "double" else raw).alias(name))
-    return el.select("payload_id", *cols)
+    return el.select("payload_id", *keep, *cols)
 
 
 def quote_rejects(payloads: DataFrame) -> DataFrame:
