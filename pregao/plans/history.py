@@ -19,6 +19,7 @@ from pregao.operators.bars import (
     BAR_COLUMNS, daily_bars, daily_closes, last_n_days, rows_at_latest_ts, with_day)
 from pregao.operators.bars import since as since_day
 from pregao.schemas import BAR_VALUES
+from pregao.session import materialize
 from pregao.sources.tables import read_table
 
 REPORT_DATE = dt.date(2024, 12, 31)
@@ -122,7 +123,9 @@ def missing_sessions(bars: DataFrame, share: float = TRADING_DAY_SHARE) -> DataF
     (bounded by the calendar), joined to the calendar on the day, minus the
     days it has.
     """
-    days = with_day(bars).select("ticker", "day").distinct()
+    # Distinct ticker-days (bounded by tickers x calendar days) feed four
+    # branches; written once so the history is scanned once.
+    days = materialize(with_day(bars).select("ticker", "day").distinct())
     universe = days.select(F.countDistinct("ticker")).scalar()
     calendar = (days.groupBy("day").agg(F.count(F.lit(1)).alias("_tickers"))
                 .filter(F.col("_tickers") >= F.lit(share) * universe)

@@ -42,6 +42,8 @@ _WHOLE = ""
 # Manifest key of the partition holding rows whose partition value is NULL.
 NULL_PART = "__null__"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Manifest key prefix of folders added by appends.
+_APPENDED = "appended-"
 
 
 class TableStore:
@@ -132,6 +134,23 @@ class TableStore:
         self._commit(name, version, {_WHOLE: path}, tag)
         return version
 
+    def ensure(self, name: str, schema: T.StructType) -> int:
+        """Create ``name`` as an empty table of ``schema`` unless it exists."""
+        current = self.version(name)
+        if current:
+            return current
+        return self.replace(name, self.spark.createDataFrame([], schema))
+
+    def append(self, name: str, df: DataFrame, tag: int | None = None) -> int:
+        """Stage ``df`` and publish the table as its current folders plus the new one."""
+        version = self.version(name) + 1
+        path = f"{self._table(name)}/data/{self._folder(version)}"
+        df.write.mode("errorifexists").parquet(path)
+        entries = {p: folder for p, folder in self.partitions(name).items() if folder}
+        entries[f"{_APPENDED}{version:08d}"] = path
+        self._commit(name, version, entries, tag)
+        return version
+
     def replace_partitions(self, name: str, df: DataFrame, part_col: str,
                            affected: Sequence[str], tag: int | None = None) -> int:
         """Rewrite the partitions listed in ``affected`` with the rows of ``df``.

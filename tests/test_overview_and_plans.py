@@ -105,3 +105,9 @@ def test_sector_overview_against_exact_figures(spark, sf_small):
             assert row["median_pe"] in pes[max(0, rank - 2): rank + 1]
         else:
             assert row["median_pe"] is None
+
+
+def test_command_line_lists_every_job(capsys):
+    from pregao.__main__ import JOBS, main
+    main(["--list"])
+    assert capsys.readouterr().out.split() == sorted(JOBS)

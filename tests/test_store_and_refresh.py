@@ -124,3 +124,13 @@ def test_csv_declared_schema_wins(spark, store):
     load_csv_folder(spark, folder, ["t"], {"t": df.schema}, store)
     assert store.read("t", df.schema).first()["ticker"] == "007"
     assert store.read("t", df.schema).select(F.col("ticker")).schema == df.select("ticker").schema
+
+
+def test_ensure_and_append(spark, store):
+    assert store.ensure("t", BARS) == 1
+    assert store.read("t", BARS).count() == 0
+    assert store.ensure("t", BARS) == 1                   # an existing table is left alone
+    store.append("t", spark.createDataFrame([_bar("A", "2024-03-01")], BARS))
+    store.append("t", spark.createDataFrame([_bar("B", "2024-03-02")], BARS))
+    assert sorted(r["ticker"] for r in store.read("t", BARS).collect()) == ["A", "B"]
+    assert store.version("t") == 3
