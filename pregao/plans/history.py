@@ -12,14 +12,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pregao.functions.expressions import day_of, ntz_literal
 from pregao.functions.periods import add_months
 from pregao.operators.bars import (
     BAR_COLUMNS, daily_bars, daily_closes, last_n_days, rows_at_latest_ts, with_day)
 from pregao.operators.bars import since as since_day
-from pregao.schemas import BAR_VALUES
-from pregao.session import materialize
+from pregao.schemas import BAR_VALUES, BARS
+from pregao.session import materialize, scratch_path
+from pregao.sources.store import TableStore
 from pregao.sources.tables import read_table
 
 REPORT_DATE = dt.date(2024, 12, 31)
@@ -28,6 +30,12 @@ STALE_AFTER_DAYS = 15
 TRAILING_SESSIONS = 200
 TRADING_DAY_SHARE = 0.10
 
+# Stored form of the cleaned daily history.
+DAILY_BARS = T.StructType(
+    [T.StructField("ticker", T.StringType()), T.StructField("day", T.DateType())]
+    + [f for f in BARS.fields if f.name != "ticker"]
+    + [T.StructField("rows", T.LongType())])
+
 
 def latest_close(bars: DataFrame) -> DataFrame:
     """ticker, day, close: distinct closes (NULL counts) on each ticker's last day.
@@ -178,14 +186,30 @@ def ticker_coverage(bars: DataFrame, fundamentals: DataFrame, amounts: DataFrame
 
 # --- runners over stored tables -------------------------------------------
 
+def publish_daily_history(store: TableStore, bars: DataFrame, name: str = "daily_bars") -> int:
+    """Write the cleaned daily history as a store table, one folder per month."""
+    daily = daily_history(bars).withColumn("month", F.date_format("day", "yyyy-MM"))
+    return store.import_partitioned(name, daily, "month")
+
+
+def publish_latest_bars(store: TableStore, bars: DataFrame, name: str = "latest_bars") -> int:
+    """Replace the latest-bars table with every row at each ticker's greatest ts."""
+    return store.replace(name, rows_at_latest_ts(bars))
+
+
 def run_daily_closes(spark: SparkSession, root: str) -> DataFrame:
-    """Daily bars (latest bar of each ticker-day) under ``root``."""
-    return daily_history(read_table(spark, root, "price_bars"))
+    """Publish the daily bars (latest bar of each ticker-day) of the history under
+    ``root`` as a month-partitioned table and read it back."""
+    store = TableStore(spark, scratch_path(spark, "store"))
+    publish_daily_history(store, read_table(spark, root, "price_bars"))
+    return store.read("daily_bars", DAILY_BARS)
 
 
 def run_latest_bars(spark: SparkSession, root: str) -> DataFrame:
-    """All rows at each ticker's greatest timestamp under ``root``."""
-    return rows_at_latest_ts(read_table(spark, root, "price_bars"))
+    """Publish all rows at each ticker's greatest timestamp under ``root``; read them back."""
+    store = TableStore(spark, scratch_path(spark, "store"))
+    publish_latest_bars(store, read_table(spark, root, "price_bars"))
+    return store.read("latest_bars", BARS)
 
 
 def run_latest_close(spark: SparkSession, root: str) -> DataFrame:
