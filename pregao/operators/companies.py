@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from pregao.functions.expressions import company_label
 
 
-def listed_tickers(fundamentals: DataFrame) -> DataFrame:
-    """Distinct non-NULL tickers of the snapshot (the per-ticker load universe)."""
-    return fundamentals.filter(F.col("ticker").isNotNull()).select("ticker").distinct()
-
-
 def ticker_labels(fundamentals: DataFrame) -> DataFrame:
     """ticker, label: 'TICK3    -    Company' with the smallest non-NULL name.
 

@@ -43,13 +43,6 @@ def one_bar_per_day(bars: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"b.{c}").alias(c) for c in BAR_COLUMNS])
 
 
-def latest_batch_bar(bars: DataFrame) -> DataFrame:
-    """One bar per ticker: greatest ts, then latest fetched_at, then greatest payload_id."""
-    order = F.struct("ts", "fetched_at", "payload_id", "position")
-    best = bars.groupBy("ticker").agg(F.max_by(F.struct(*BAR_COLUMNS), order).alias("b"))
-    return best.select(*[F.col(f"b.{c}").alias(c) for c in BAR_COLUMNS])
-
-
 def batch_latest_bars(payloads: DataFrame, day: dt.date | None = BATCH_DAY) -> DataFrame:
     """Every batch bar at its ticker's greatest batch ts (ties and repeats kept)."""
     return latest_of_bars(batch_bars(payloads, day))

@@ -51,19 +51,6 @@ def lowered_keys(obj: Column | str) -> Column:
     return F.transform(F.map_keys(_c(obj)), lambda k: F.lower(k))
 
 
-def has_case_collision(obj: Column | str) -> Column:
-    """True when the object holds two keys equal ignoring case."""
-    keys = lowered_keys(obj)
-    return F.size(F.array_distinct(keys)) < F.size(keys)
-
-
-def value_ignoring_case(obj: Column | str, key_lower: str) -> Column:
-    """The value of the first key equal to ``key_lower`` ignoring case, or NULL."""
-    obj = _c(obj)
-    pos = F.array_position(lowered_keys(obj), F.lit(key_lower))
-    return F.get(F.map_values(obj), (pos - 1).cast("int"))
-
-
 def has_keys(obj: Column | str, keys: list[str]) -> Column:
     """True when the object holds every key of ``keys`` (exact case), NULL values allowed."""
     obj = _c(obj)

@@ -25,7 +25,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         if missing:
             raise ValueError(f"table {name} lacks columns {missing}")
     return df
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, name) for name in names]
