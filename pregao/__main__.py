@@ -97,6 +97,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--root is required")
     spark = build_session(master=args.master)
     result = JOBS[args.job](spark, args.root)
+    if "rank" in result.columns and "ticker" in result.columns:
+        result = valuation.in_rank_order(result)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
