@@ -25,8 +25,8 @@ FROM el WHERE ticker IN (SELECT ticker FROM good)
 ),
 q AS (SELECT ticker, year, quarter, max(net_revenue) AS net_revenue, max(net_income) AS net_income
       FROM inc WHERE year IS NOT NULL AND quarter IS NOT NULL GROUP BY ticker, year, quarter),
-y AS (SELECT ticker, year, count(*) AS quarters, sum(net_revenue) AS net_revenue,
-             sum(net_income) AS net_income
+y AS (SELECT ticker, year, count(*) AS quarters, sum(net_revenue ORDER BY quarter) AS net_revenue,
+             sum(net_income ORDER BY quarter) AS net_income
       FROM q GROUP BY ticker, year),
 g AS (SELECT *, lag(net_income) OVER (PARTITION BY ticker ORDER BY year) AS prev FROM y)
 SELECT ticker, year, quarters, net_revenue, net_income,

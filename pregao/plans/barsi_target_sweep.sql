@@ -11,7 +11,7 @@ yv AS (SELECT ticker, year, max(amount) AS amount FROM dividend_amounts
 filled AS (SELECT s.ticker, y.year, CASE WHEN yv.ticker IS NULL THEN 0.0 ELSE yv.amount END AS a
            FROM span s CROSS JOIN range(2020, 2025) y(year)
            LEFT JOIN yv ON yv.ticker = s.ticker AND yv.year = y.year),
-sums AS (SELECT ticker, sum(a) AS s FROM filled GROUP BY ticker),
+sums AS (SELECT ticker, sum(a ORDER BY year) AS s FROM filled GROUP BY ticker),
 base AS (SELECT su.ticker, su.s, lb.close FROM sums su JOIN lb ON lb.ticker = su.ticker
          WHERE su.ticker IN (SELECT ticker FROM priced)),
 t AS (SELECT * FROM (VALUES (4.0), (5.0), (6.0), (7.0), (8.0), (9.0), (10.0)) v(target_pct)),

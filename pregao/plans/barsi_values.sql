@@ -15,7 +15,7 @@ spine AS (SELECT s.ticker, y.year FROM span s CROSS JOIN range(2020, 2025) y(yea
 filled AS (SELECT sp.ticker, sp.year,
                   CASE WHEN yv.ticker IS NULL THEN 0.0 ELSE yv.amount END AS amount
            FROM spine sp LEFT JOIN yv ON yv.ticker = sp.ticker AND yv.year = sp.year),
-sums AS (SELECT ticker, sum(amount) AS s FROM filled GROUP BY ticker),
+sums AS (SELECT ticker, sum(amount ORDER BY year) AS s FROM filled GROUP BY ticker),
 base AS (SELECT s.ticker, s.long_history, lb.close, su.s
          FROM span s JOIN listed l ON l.ticker = s.ticker
          JOIN lb ON lb.ticker = s.ticker JOIN sums su ON su.ticker = s.ticker
