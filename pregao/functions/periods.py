@@ -1,7 +1,7 @@
 """Look-back periods of the price reports.
 
 Every period has an inclusive lower bound and no upper bound. Cutoffs are
-computed on the driver from ``as_of`` and enter plans as date literals, so
+computed on the Spark driver from ``as_of`` and enter plans as date literals, so
 Catalyst folds them and pushes them into scans.
 """
 

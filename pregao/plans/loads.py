@@ -88,7 +88,7 @@ def replay_quote_runs(store: TableStore, payloads: DataFrame) -> list[int]:
     """Apply every quote run (payloads grouped by fetched day) oldest first,
     each as a per-ticker refresh; every run publishes a history version.
 
-    The list of run days is small metadata brought to the driver; each run
+    The list of run days is small metadata brought to the Spark driver; each run
     is a distributed refresh of the months it touches.
     """
     days = [r[0] for r in payloads.select(F.to_date("fetched_at").alias("d")).distinct()

@@ -106,7 +106,7 @@ def read_history(store: TableStore) -> DataFrame:
 def apply_batch(store: TableStore, batch: DataFrame, scope: str = "ticker") -> int | None:
     """Refresh the stored history with ``batch``, rewriting only affected months.
 
-    The batch's first and last day are brought to the driver to choose the
+    The batch's first and last day are brought to the Spark driver to choose the
     month folders; rows of those months are read, refreshed and staged as a
     new version. Months the refresh leaves empty drop out of the manifest.
     Returns the new version, or None for an empty batch.
