@@ -3,10 +3,11 @@
 Plan shape (one scan of the history):
 
     bars -> one close per (ticker, day)       partial + final aggregate
-         -> recency number of recent days      window per ticker, <= 1 row/day
-         -> per ticker: last close and, for every period, the close of the
-            earliest day on or after its cutoff (``min_by`` over a day that
-            is NULL outside the period)       one aggregate, no self-joins
+         -> per ticker: last close; for every calendar period the close of
+            the earliest day on or after its cutoff (``min_by`` over a day
+            that is NULL outside the period); the days since the one-month
+            cutoff, newest first, for the five-session base
+                                               one aggregate, no window, no self-joins
 
 The base of a period is the first close inside it, not the last one before
 it, and a period has no upper bound; so all periods share the last close.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.expressions import rounded_pct_change, signed_pct
 from pregao.functions.periods import as_date, calendar_periods
-from pregao.operators.bars import daily_closes, with_recency
+from pregao.operators.bars import daily_closes
 from pregao.operators.companies import ticker_labels
 from pregao.sources.tables import read_table
 
@@ -38,17 +39,23 @@ def period_endpoints(bars: DataFrame, as_of: dt.date, sessions: int = SESSIONS)
     periods = calendar_periods(as_of)
     month_cutoff = periods[0].cutoff
     daily = daily_closes(bars)
-    numbered = with_recency(daily, month_cutoff, "_k")
+    # Days on or after the one-month cutoff, newest first. One row per day, so
+    # the list is bounded by the sessions in that span (about 22 for a
+    # current as_of), never by the number of bars.
+    recent = F.when(F.col("day") >= F.lit(month_cutoff), F.struct("day", "close"))
     aggs = [F.max("day").alias("last_day"),
-            F.max_by("close", "day").alias("last_close")]
-    in_5d = F.col("_k") <= sessions
-    aggs += [F.min(F.when(in_5d, F.col("day"))).alias("base_day_5d"),
-             F.min_by("close", F.when(in_5d, F.col("day"))).alias("base_close_5d")]
+            F.max_by("close", "day").alias("last_close"),
+            F.sort_array(F.collect_list(recent), asc=False).alias("_recent")]
     for p in periods:
         inside = F.when(F.col("day") >= F.lit(p.cutoff), F.col("day"))
         aggs += [F.min(inside).alias(f"base_day_{p.code}"),
                  F.min_by("close", inside).alias(f"base_close_{p.code}")]
-    return numbered.groupBy("ticker").agg(*aggs)
+    ends = daily.groupBy("ticker").agg(*aggs)
+    five = F.element_at("_recent", F.least(F.size("_recent"), F.lit(sessions)))
+    return (ends.withColumn("_five", F.when(F.size("_recent") > 0, five))
+            .withColumn("base_day_5d", F.col("_five.day"))
+            .withColumn("base_close_5d", F.col("_five.close"))
+            .drop("_recent", "_five"))
 
 
 def _codes() -> list[str]:
