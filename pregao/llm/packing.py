@@ -38,23 +38,27 @@ _PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long
 
 
 class WordEncoder:
-    """Token ids of texts, with each distinct word of a batch encoded once.
+    """Token ids of texts, with each distinct word encoded once.
 
-    Holds for tokenizers that split at white space and drop it. New words go
-    to the tokenizer in long strings, a marker between them.
+    Holds for tokenizers that normalise by NFC and lower case only, split at white
+    space and drop it. New words go to the tokenizer in long strings, a marker
+    between them; lower-case ASCII words skip the normaliser, which keeps them.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
         self._tokenizer = Tokenizer.from_file(path)
+        self._without_normalizer = Tokenizer.from_file(path)
+        self._without_normalizer.normalizer = normalizers.Sequence([])
         with open(path, encoding="utf-8") as file:
             self._special = [t["content"] for t in json.load(file)["added_tokens"]]
-        self._mark = self._ids(_MARK)
+        self._mark = self._ids(_MARK)[0]
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        tokenizer = self._without_normalizer if text.isascii() and text.islower() else self._tokenizer
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
         self._places: dict[bytes, int] = {}
@@ -62,31 +66,40 @@ class WordEncoder:
         self._tokens = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        plain = [i for i, t in enumerate(texts)
-                 if _MARK not in t and not any(s in t for s in self._special)]
-        found: list = [None] * len(texts)
-        for i in set(range(len(texts))).difference(plain):
-            found[i] = np.array(self._ids(texts[i]), np.uint32)
-        for at in range(0, len(plain), 1000):
-            part = plain[at:at + 1000]
-            ids = np.array(self._ids(f" {_MARK} ".join(texts[i] for i in part)), np.uint32)
-            cuts = np.flatnonzero(ids == self._mark[0])
-            for i, a, b in zip(part, np.r_[0, cuts + 1], np.r_[cuts, len(ids)]):
-                found[i] = ids[a:b]
-        self._places.update(zip(words, range(len(self._places), len(self._places) + len(words))))
-        self._tokens = np.concatenate([self._tokens, *found])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        joined = b" ".join(words)
+        odd = {w for mark in (_MARK, *self._special) if mark.encode() in joined
+               for w in words if mark.encode() in w}
+        # ASCII words first, so that most strings are ASCII alone.
+        plain = sorted((w for w in words if w not in odd), key=bytes.isascii, reverse=True)
+        tokens, sizes = [self._tokens], []
+        for at in range(0, len(plain), 100):
+            text = b" \x01 ".join(plain[at:at + 100]) + b" \x01"
+            ids = np.array(self._ids(text.decode("utf-8", "replace")), np.uint32)
+            marks = ids == self._mark
+            tokens.append(ids[~marks])
+            sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+        for word in odd:
+            ids = np.array(self._ids(word.decode("utf-8", "replace")), np.uint32)
+            tokens.append(ids)
+            sizes.append(np.array([len(ids)]))
+        places = range(len(self._places), len(self._places) + len(words))
+        self._places.update(zip([*plain, *odd], places))
+        self._tokens = np.concatenate(tokens)
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def _lowered(self, text: bytes) -> bytes:
+        """ASCII lower case, unless a special token could appear by it."""
+        lower = text.lower()
+        return text if any(s.encode().lower() in lower for s in self._special) else lower
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without special tokens added."""
-        split = [t.encode("utf-8", "replace").split() for t in texts]
+        split = [self._lowered(t.encode("utf-8", "replace")).split() for t in texts]
         if len(self._places) > CACHED_WORDS:
             self._forget()
         new = set().union(*split).difference(self._places)
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         out = []
         for words in split:
             at = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
