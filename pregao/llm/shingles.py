@@ -16,11 +16,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def powers(count: int) -> np.ndarray:
-    """Powers of the hash base modulo 2**64."""
-    out = np.full(count, _BASE)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, modulo 2**64.
+
+    Bytes weighted by the first, summed and scaled back by the second give a
+    slice's hash, which does not depend on where the slice lies.
+    """
+    out = np.ones((2, count), np.uint64)
+    out[0, 1:] = _BASE
+    out[1, 1:] = pow(int(_BASE), -1, 2**64)
+    return tuple(np.multiply.accumulate(out, axis=1))
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -29,9 +34,9 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     gap = _SPACES[data]
     edges = np.flatnonzero(np.diff(gap, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    scale = powers(len(data) + 1)
-    total = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * scale[:-1])])
-    hashes = mix((total[ends] - total[starts]) * scale[len(data) - starts])
+    scale, back = powers(len(data))
+    total = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * scale)])
+    hashes = mix((total[ends] - total[starts]) * back[starts])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
