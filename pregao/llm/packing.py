@@ -18,6 +18,7 @@ import json
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -169,7 +170,10 @@ class Packer:
             yield from self._fill(1 << (self._waiting.bit_length() - 1))
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so words learnt once stay known."""
+    return WordEncoder(path)
 
 
 def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -180,9 +184,7 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``sequence_id`` is unique over all tasks, ``step_group`` within a task.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _ENCODERS.get(tokenizer_path)
-        if encoder is None:
-            encoder = _ENCODERS[tokenizer_path] = WordEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         first = TaskContext.get().partitionId() << 36
         names = [c.split()[0] for c in _PIECES.split(", ")]
 
