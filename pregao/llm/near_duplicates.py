@@ -142,11 +142,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     pairs = stage(candidate_pairs(texts), "pairs")
     involved = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
                      .join(texts.select(F.col("node").alias("id"), "first_id"), "id"), "involved")
-    stored = stage(rows.join(involved, (F.col("node") == F.col("id"))
+    # Texts to compare grow with the corpus: these joins shuffle at every size.
+    stored = stage(rows.join(involved.hint("merge"), (F.col("node") == F.col("id"))
                              & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
                    .select("node", "text").dropDuplicates(["node"]), "compared")
-    verified = (pairs.join(stored.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(stored.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    verified = (pairs.hint("merge").join(stored.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(stored.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+                      .hint("merge"), "b")
                 .select("a", "b", "text_a", "text_b")
                 .mapInPandas(_similarities, "a long, b long, similarity double"))
     links = stage(verified.where(F.col("similarity") >= SIMILARITY), "verified")
