@@ -7,9 +7,11 @@ and a group held by one document leaves the sort:
 
 1. the first digit of a suffix is its anchor, the k-gram of least hash within the
    depth. Neighbouring suffixes share it, so a run of them sorts as one row;
-2. the second digit is the whole text under the run. Equal runs need no more;
-3. where runs of one anchor differ (at the edges of a repeated passage), each of
-   their suffixes is sorted alone, by all its ``DEPTH`` bytes.
+2. the second digit is the anchor with ``SIDE`` more bytes, on its left or on its
+   right: a suffix reaches at least one of them;
+3. the third digit is the whole text under the run. Equal runs need no more;
+4. where runs differ (at the edges of a repeated passage), each of their suffixes
+   is sorted alone, by all its ``DEPTH`` bytes.
 
 Digits are compared by hashes. Runs that repeat inside one block of a task are
 settled there, so copies reach the shuffle once per block, not once per copy.
@@ -29,12 +31,14 @@ from pregao.llm.staging import stage
 from pregao.sources.tables import read_table
 
 DEPTH = 50
-ANCHOR = 16
+ANCHOR = 12
+SIDE = (DEPTH - ANCHOR) // 2
 BLOCK_BYTES = 2_000_000
 _SPREAD = DEPTH - ANCHOR + 1
 _SCALE, _BACK = powers(2 * BLOCK_BYTES)
-_RUNS = ("anchor long, content int, doc_id long, text_key int, start long, size int,"
-         " repeated boolean")
+# Packed, since every suffix of the corpus passes the first shuffle: digits is anchor
+# and content, sides is left and right, place is start, size and repeated.
+_RUNS = "digits long, sides long, doc_id long, text_key int, place long"
 _LAST = 2**63 - 1
 
 
@@ -67,7 +71,7 @@ def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[list[tuple[i
 
 
 def find_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with one anchor: part, start, size, anchor and content hash."""
+    """Runs of suffixes with one anchor: part, start, size; hashes of anchor, text and sides."""
     data = np.frombuffer(b"".join(parts), np.uint8)
     totals = _totals(data)
     at = np.arange(len(data) - ANCHOR + 1)
@@ -88,12 +92,20 @@ def find_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(inside, prepend=-2) != 1))
     size = np.diff(np.append(new, len(inside)))
     start = inside[new]
-    return (part[start], start - (ends - sizes)[part[start]], size, grams[anchor[new]],
-            _hash(totals, start, start + size + DEPTH - 1))
+    place, of = anchor[new], part[start]
+    first = (ends - sizes)[of]
+    return (of, start - first, size, grams[place], _hash(totals, start, start + size + DEPTH - 1),
+            _hash(totals, np.maximum(place - SIDE, first), place + ANCHOR),
+            _hash(totals, place, np.minimum(place + ANCHOR + SIDE, ends[of])))
+
+
+def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The upper halves of two hashes in one long."""
+    return (high & ~np.uint64(0xFFFFFFFF) | low >> np.uint64(32)).view(np.int64)
 
 
 def _block_runs(doc_ids: np.ndarray, keys: np.ndarray, block: list[tuple]) -> pd.DataFrame:
-    part, start, size, anchor, content = find_runs([text for _, _, text in block])
+    part, start, size, anchor, content, left, right = find_runs([text for _, _, text in block])
     row = np.array([i for i, _, _ in block])[part]
     start = start + np.array([at for _, at, _ in block])[part]
     docs = doc_ids[row]
@@ -109,11 +121,11 @@ def _block_runs(doc_ids: np.ndarray, keys: np.ndarray, block: list[tuple]) -> pd
     heads = np.flatnonzero(~joined)
     size = np.add.reduceat(size, heads)
     anchor = np.where(repeated, mix(anchor + start.astype(np.uint64) + docs.astype(np.uint64)),
-                      anchor)[heads] >> np.uint64(16)
+                      anchor)
+    place = start[heads] << 24 | size << 1 | repeated[heads]
     return pd.DataFrame({
-        "anchor": anchor.astype(np.int64), "content": content[heads].astype(np.uint32).view(np.int32),
-        "doc_id": docs[heads], "text_key": keys[row][heads], "start": start[heads],
-        "size": size.astype(np.int32), "repeated": repeated[heads]})
+        "digits": _pair(anchor, content)[heads], "sides": _pair(left, right)[heads],
+        "doc_id": docs[heads], "text_key": keys[row][heads], "place": place})
 
 
 def _find_all_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,18 +185,26 @@ def remove_substrings(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"),
                        F.hash(text).alias("text_key"), text.alias("text"))
-    group = Window.partitionBy("anchor").orderBy("content").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    same = Window.partitionBy("anchor", "content")
-    runs = rows.mapInPandas(_find_all_runs, _RUNS)
+    anchor = F.shiftright("digits", 32)
+    runs = (rows.mapInPandas(_find_all_runs, _RUNS).repartition(anchor)
+            .withColumns({"anchor": anchor, "left": F.shiftright("sides", 32),
+                          "right": F.col("sides").bitwiseAND(0xFFFFFFFF)}))
+    # Runs of equal text agree on their left or on their right.
+    for side in ("left", "right"):
+        group = Window.partitionBy("anchor", side).orderBy("digits").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)
+        same = Window.partitionBy("anchor", side, "digits")
+        runs = runs.withColumns({
+            f"{side}_open": (F.min("doc_id").over(group) < F.max("doc_id").over(group))
+            & (F.min("digits").over(group) < F.max("digits").over(group)),
+        }).withColumn(f"{side}_same", F.min("doc_id").over(same) < F.col("doc_id"))
     found = stage(
-        runs.withColumns({
-            "shared": F.min("doc_id").over(group) < F.max("doc_id").over(group),
-            "differ": F.min("content").over(group) < F.max("content").over(group)})
-        .where("shared OR repeated").withColumn("first", F.min("doc_id").over(same))
-        .withColumn("repeated", F.col("repeated") | (F.col("first") < F.col("doc_id")))
-        .where("repeated OR differ").select("doc_id", "text_key", "start", "size", "repeated"),
-        "runs")
+        runs.withColumn("repeated", (F.col("place").bitwiseAND(1) == 1)
+                        | F.col("left_same") | F.col("right_same"))
+        .where("repeated OR left_open OR right_open")
+        .select("doc_id", "text_key", F.shiftright("place", 24).alias("start"),
+                F.shiftright(F.col("place").bitwiseAND(0xFFFFFF), 1).cast("int").alias("size"),
+                "repeated"), "runs")
 
     def per_text(parts: DataFrame) -> DataFrame:
         return parts.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
