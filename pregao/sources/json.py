@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _OBJECT = "map<string,string>"
 _ARRAY = "array<string>"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _c(x: Column | str) -> Column:
@@ -34,8 +35,12 @@ def json_array(text: Column | str) -> Column:
 
 
 def number(text: Column | str) -> Column:
-    """A double from a JSON number or numeric text; NULL otherwise (NaN included)."""
-    return F.nanvl(_c(text).try_cast("double"), F.lit(None).cast("double"))
+    """A double from a JSON number or numeric text; NULL otherwise.
+
+    The form is checked first: a cast alone would also read ``12f`` or ``Infinity``.
+    """
+    text = _c(text)
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def integral(text: Column | str) -> Column:

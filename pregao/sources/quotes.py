@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.expressions import from_epoch_seconds, ntz_literal
 from pregao.schemas import BAR_VALUES, QUOTE_FIELDS
-from pregao.sources.json import has_keys, json_array, number
+from pregao.sources.json import has_keys, json_array, json_object, number
 
 # Keys of one bar in the provider's historicalDataPrice array, and the bar
 # column each value lands in.
@@ -26,10 +26,10 @@ BAR_VALUE_KEYS = {"open": "open", "high": "high", "low": "low", "close": "close"
                   "volume": "volume", "adjusted_close": "adjustedClose"}
 
 
-def _body_schema() -> str:
-    """One parse of the body: every header field as raw text, bars as raw JSON text."""
+def _result_schema() -> str:
+    """One parse of a result: every header field as raw text, bars as raw JSON text."""
     fields = ", ".join(f"`{key}`: string" for key, _, _ in QUOTE_FIELDS)
-    return f"struct<results: array<struct<{fields}, historicalDataPrice: string>>>"
+    return f"struct<{fields}, historicalDataPrice: string>"
 
 
 def _bar_maps(text: F.Column) -> F.Column:
@@ -48,18 +48,21 @@ def _usable_bar(bar: F.Column) -> F.Column:
 def quote_elements(payloads: DataFrame) -> DataFrame:
     """Payloads with their first result and a usable-bar flag.
 
-    The body is parsed once; the bar array once more into maps, which tell
-    a missing key from a NULL value. Adds ``_is_object``, ``_results``
+    Each level is parsed once, the first result alone, so later elements of
+    any type do no harm; bars become maps, which tell a missing key from a
+    NULL value. Adds ``_is_object``, ``_results``
     (result count), ``_first`` (header struct), ``_bars`` and ``has_bar``.
     """
-    text = F.col("body")
-    parsed = F.when(text.rlike(r"^\s*\{"), F.from_json(text, _body_schema()))
     # Each parse runs inside a one-row generator: a later filter on its result
     # cannot be pushed below it and re-run the parse.
-    first = payloads.select("*", F.inline(F.array(F.struct(parsed.alias("_doc")))))
-    first = first.select("*", F.col("_doc").isNotNull().alias("_is_object"),
-                         F.size("_doc.results").alias("_results"),
-                         F.get(F.col("_doc.results"), 0).alias("_first")).drop("_doc")
+    doc = payloads.select("*", F.inline(F.array(F.struct(json_object("body").alias("_doc")))))
+    elements = doc.select("*", F.inline(F.array(F.struct(
+        json_array(F.col("_doc").getItem("results")).alias("_elements")))))
+    text = F.get(F.col("_elements"), 0)
+    result = F.when(text.rlike(r"^\s*\{"), F.from_json(text, _result_schema()))
+    first = elements.select("*", F.inline(F.array(F.struct(result.alias("_first"))))).select(
+        "*", F.col("_doc").isNotNull().alias("_is_object"),
+        F.size("_elements").alias("_results")).drop("_doc", "_elements")
     bars = first.select("*", F.inline(F.array(F.struct(
         _bar_maps(F.col("_first.historicalDataPrice")).alias("_bars")))))
     return bars.withColumn("has_bar", F.coalesce(F.exists("_bars", _usable_bar), F.lit(False)))
