@@ -50,9 +50,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def load_csv_folder(spark: SparkSession, folder: str, names: list[str],
                     schemas: Mapping[str, T.StructType], store: TableStore) -> dict[str, int]:
-    """Load ``folder/<name>/`` into the store table ``name`` for every name."""
+    """Append ``folder/<name>/`` to the store table ``name``, made if missing, for every name."""
     versions = {}
     for name in names:
         df = read_csv(spark, f"{folder.rstrip('/')}/{name}", schemas.get(name))
-        versions[name] = store.replace(name, df)
+        versions[name] = store.append(name, df)
     return versions

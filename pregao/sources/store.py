@@ -162,7 +162,10 @@ class TableStore:
         version = self.version(name) + 1
         current = {p: path for p, path in self.partitions(name).items() if path}
         base = f"{self._table(name)}/data/{self._folder(version)}"
-        staged = df.withColumn(part_col, F.col(part_col).cast("string"))
+        # Rows meet by partition before the write, so the number of files follows the
+        # data's size; a large partition still splits over several tasks.
+        staged = df.withColumn(part_col, F.col(part_col).cast("string")).hint(
+            "rebalance", part_col)
         staged.write.mode("errorifexists").partitionBy(part_col).parquet(base)
         entries = {p: path for p, path in current.items() if p not in set(affected)}
         for folder in self._written_partitions(base, staged.schema, part_col):
