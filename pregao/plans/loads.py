@@ -34,6 +34,12 @@ DIVIDEND_TABLES = {"yield": ("dividend_yields", DIVIDEND_YIELDS),
                    "amount": ("dividend_amounts", DIVIDEND_AMOUNTS)}
 
 
+def _replace_if_filled(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Publish ``rows``, unless there are none: then a stored table keeps its version."""
+    if not store.exists(name) or not rows.isEmpty():
+        store.replace(name, rows)
+
+
 def _audit(store: TableStore, tables: dict[str, object]) -> DataFrame:
     return load_audit({name: store.read(name, schema) for name, schema in tables.items()})
 
@@ -46,7 +52,7 @@ def load_fundamentals(store: TableStore, pages: DataFrame,
 
     A run is accepted with at least ``min_records`` usable records. When no
     run is accepted the snapshot and the stamp keep their previous version.
-    Returns the load audit.
+    Returns the load audit, which is also stored as ``fundamentals_audit``.
     """
     gate = screener.screener_gate(pages, min_records)
     has_accepted = gate.filter(F.col("accepted")).limit(1).count() > 0
@@ -59,7 +65,9 @@ def load_fundamentals(store: TableStore, pages: DataFrame,
     for name, schema in (("fundamentals", FUNDAMENTALS), ("refresh_stamp", REFRESH_STAMP)):
         if store.exists(name):
             tables[name] = schema
-    return _audit(store, tables)
+    audit = _audit(store, tables)
+    store.replace("fundamentals_audit", audit)
+    return store.read("fundamentals_audit", audit.schema)
 
 
 # --- prices ---------------------------------------------------------------
@@ -71,15 +79,17 @@ def load_prices(store: TableStore, payloads: DataFrame, day: dt.date = prices.BA
     Replaces the quotes table (one header per accepted payload) and the
     latest bars (batch bars at each ticker's greatest ts), refreshes the
     stored history from the batch (``scope`` as in ``refresh_history``) and
-    publishes the rejected payloads. The stored history must exist
+    publishes the rejected payloads. A run without a usable payload changes
+    nothing but the rejects. The stored history must exist
     (``prices.seed_history``). Returns the load audit.
     """
     batch_payloads = quotes.fetched_on(payloads, day)
     store.replace("quote_rejects", quotes.quote_rejects(batch_payloads))
     bars = prices.batch_bars(payloads, day).cache()
     prices.apply_batch(store, prices.one_bar_per_day(bars), scope)
-    store.replace("quotes", quotes.parse_quote_headers(batch_payloads).drop("payload_id"))
-    store.replace("latest_bars", prices.latest_of_bars(bars))
+    _replace_if_filled(store, "quotes",
+                       quotes.parse_quote_headers(batch_payloads).drop("payload_id"))
+    _replace_if_filled(store, "latest_bars", prices.latest_of_bars(bars))
     bars.unpersist()
     return _audit(store, {"bars": BARS, "quotes": QUOTES, "latest_bars": BARS})
 
@@ -106,7 +116,7 @@ def replay_quote_runs(store: TableStore, payloads: DataFrame) -> list[int]:
 
 def load_income_statements(store: TableStore, payloads: DataFrame) -> DataFrame:
     """Replace the income statements with the newest payload of every ticker."""
-    store.replace("income_statements", company_data.parse_income_statements(payloads))
+    _replace_if_filled(store, "income_statements", company_data.parse_income_statements(payloads))
     store.replace("income_rejects", company_data.income_rejects(payloads))
     return _audit(store, {"income_statements": INCOME_STATEMENTS, "income_rejects": REJECTS})
 
@@ -115,7 +125,7 @@ def load_dividends(store: TableStore, payloads: DataFrame, feed: str,
                    current_year: int = CURRENT_YEAR) -> DataFrame:
     """Replace the dividend table of ``feed`` ('yield' or 'amount')."""
     table, schema = DIVIDEND_TABLES[feed]
-    store.replace(table, company_data.parse_dividends(payloads, feed, current_year))
+    _replace_if_filled(store, table, company_data.parse_dividends(payloads, feed, current_year))
     store.replace(f"{table}_rejects", company_data.dividend_rejects(payloads, current_year, [feed]))
     return _audit(store, {table: schema, f"{table}_rejects": REJECTS})
 
@@ -137,7 +147,8 @@ def run_load_fundamentals(spark: SparkSession, root: str) -> DataFrame:
 def run_refresh_stamp(spark: SparkSession, root: str) -> DataFrame:
     """Load the screener pages under ``root``; return the published refresh stamp."""
     store = fresh_store(spark)
-    load_fundamentals(store, read_table(spark, root, "screener_pages"))
+    store.replace("refresh_stamp", screener.refresh_stamp(
+        read_table(spark, root, "screener_pages")))
     return store.read("refresh_stamp", REFRESH_STAMP)
 
 

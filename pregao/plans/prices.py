@@ -53,12 +53,14 @@ def latest_of_bars(bars: DataFrame) -> DataFrame:
     return rows_at_latest_ts(bars.select(*BAR_COLUMNS))
 
 
-def refresh_history(history: DataFrame, batch: DataFrame, scope: str = "ticker") -> DataFrame:
+def refresh_history(history: DataFrame, batch: DataFrame, scope: str = "ticker",
+                    spans: DataFrame | None = None) -> DataFrame:
     """History after applying ``batch`` (one bar per ticker and day).
 
     ``scope="global"`` removes every stored row dated on or after the batch's
     earliest day; ``scope="ticker"`` removes, for each batch ticker, its rows
-    on or after its own earliest batch day. Rows with a NULL ts always stay;
+    on or after its own earliest batch day, or, with ``spans`` (ticker, first_day,
+    until), those inside a span of its ticker. Rows with a NULL ts always stay;
     an empty batch changes nothing.
     """
     hist = history.select(*BAR_COLUMNS)
@@ -67,6 +69,10 @@ def refresh_history(history: DataFrame, batch: DataFrame, scope: str = "ticker")
     if scope == "global":
         cutoff = new.select(F.min(day_of("ts"))).scalar()
         kept = hist.filter(F.col("ts").isNull() | cutoff.isNull() | (day < cutoff))
+    elif spans is not None:
+        inside = ((hist["ticker"] == spans["ticker"]) & (day >= spans["first_day"])
+                  & (spans["until"].isNull() | (day < spans["until"])))
+        kept = hist.join(spans, inside, "left_anti")
     elif scope == "ticker":
         cutoffs = new.groupBy("ticker").agg(F.min(day_of("ts")).alias("_cutoff"))
         kept = (hist.join(cutoffs, "ticker", "left")
@@ -103,7 +109,8 @@ def read_history(store: TableStore) -> DataFrame:
     return store.read(HISTORY, BARS)
 
 
-def apply_batch(store: TableStore, batch: DataFrame, scope: str = "ticker") -> int | None:
+def apply_batch(store: TableStore, batch: DataFrame, scope: str = "ticker",
+                spans: DataFrame | None = None) -> int | None:
     """Refresh the stored history with ``batch``, rewriting only affected months.
 
     The batch's first and last day are brought to the Spark driver to choose the
@@ -120,7 +127,7 @@ def apply_batch(store: TableStore, batch: DataFrame, scope: str = "ticker") -> i
     affected = sorted({p for p in store.partitions(HISTORY) if p[:1].isdigit() and p >= months[0]}
                       | set(months))
     rows = store.read(HISTORY, BARS, parts=affected)
-    refreshed = refresh_history(rows, batch, scope).withColumn(MONTH, month_of())
+    refreshed = refresh_history(rows, batch, scope, spans).withColumn(MONTH, month_of())
     version = store.replace_partitions(HISTORY, refreshed, MONTH, affected)
     batch.unpersist()
     return version

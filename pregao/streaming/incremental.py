@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -43,14 +43,16 @@ RUN_STATUS = T.StructType([
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                   file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` (optionally matching a glob)."""
+                   table_file: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder``, or of one table in it.
+
+    ``table_file`` names the table, a single file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern, since a stream's path must otherwise be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table_file}}}" if table_file else folder)
 
 
 def _once_per_batch(store: TableStore, table: str,
@@ -197,15 +199,38 @@ def merge_quote_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
             ["payload_id"])
     store.replace("quote_rejects", rejects, tag=batch_id)
 
-    # Per-ticker refresh of the stored history.
+    # Per-ticker refresh of the stored history, in the order of fetching.
+    owned, spans = _owned_days(store, bars)
     if store.exists(prices.HISTORY):
-        prices.apply_batch(store, prices.one_bar_per_day(bars), scope="ticker")
+        prices.apply_batch(store, prices.one_bar_per_day(owned), scope="ticker", spans=spans)
     else:
-        prices.seed_history(store, prices.one_bar_per_day(bars))
+        prices.seed_history(store, prices.one_bar_per_day(owned))
     bars.unpersist()
     batch.unpersist()
 
 
+def _owned_days(store: TableStore, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars that stand after all payloads seen so far, and the days they replace.
+
+    A payload owns the days from its first bar up to the first bar of any payload
+    of the ticker fetched later, so payloads may arrive in any order. The stored
+    list of payloads (one row each) makes late ones stop where newer data starts.
+    """
+    key = ["ticker", "fetched_at", "payload_id"]
+    seen = bars.groupBy(*key).agg(F.min(day_of("ts")).alias("first_day"))
+    if store.exists("applied_payloads"):
+        seen = store.read("applied_payloads", seen.schema).unionByName(seen).dropDuplicates(key)
+    store.replace("applied_payloads", seen)
+    later = (Window.partitionBy("ticker").orderBy(F.desc("fetched_at"), F.desc("payload_id"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    spans = (store.read("applied_payloads", seen.schema)
+             .withColumn("until", F.min("first_day").over(later))
+             .join(bars.select(*key).distinct(), key, "left_semi"))
+    owned = bars.join(spans, key).filter(
+        F.col("until").isNull() | (day_of("ts") < F.col("until"))).select(bars.columns)
+    return owned, spans.select("ticker", "first_day", "until")
+
+
 _LATEST_WITH_ORDER = T.StructType(BARS.fields + [
     T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("payload_id", T.LongType()),
     T.StructField("position", T.LongType())])

@@ -4,7 +4,8 @@ Each job reads one table of the folder as a stream, processes everything
 that has landed (``availableNow``), and returns the table it maintains. The
 store and the checkpoint live in a fresh folder under the session's shared
 checkpoint folder; a caller that keeps ``store_root`` and ``checkpoint``
-across calls resumes where the previous run stopped.
+across calls resumes where the previous run stopped. The two belong together:
+batches are numbered by the checkpoint, and the store skips known numbers.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pregao.streaming import incremental as inc
 
 
 def _paths(spark: SparkSession, store_root: str | None, checkpoint: str | None):
+    if (store_root is None) != (checkpoint is None):
+        raise ValueError("keep store_root and checkpoint together, or neither")
     base = scratch_path(spark, "stream")
     return store_root or f"{base}/store", checkpoint or f"{base}/checkpoint"
 
