@@ -34,7 +34,7 @@ CLASSES = 32
 OTHER = CLASSES - 2
 END = CLASSES - 1
 HIDDEN = 16
-LANES = 512
+LANES = 256
 STEPS = 32
 RATE = 0.01
 _SHAPES = {"inputs": (CLASSES, 2 * HIDDEN), "state": (HIDDEN, 2 * HIDDEN),
