@@ -5,8 +5,8 @@ small recurrent network, and the word given its class, from smoothed counts
 over all training documents. Words with one ending (the last two letters) form a
 class: endings tell languages and kinds of words apart. The most common endings
 have classes of their own, the others share one; the text's end is a token with
-its own class. At most ``FREQUENT`` words, those with at least one in that many
-tokens, leave the tables; rarer words meet their counts in a join.
+its own class. The most frequent words, at most ``FREQUENT`` of them, leave the
+tables; rarer words meet their counts in a join.
 
 Each task trains a copy of the network on its documents (truncated
 backpropagation in numpy, the state carried from window to window), and the
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pregao.llm.staging import stage
 from pregao.sources.tables import read_table
 
-FREQUENT = 1_000_000
+FREQUENT = 250_000
 CLASSES = 32
 OTHER = CLASSES - 2
 END = CLASSES - 1
@@ -186,7 +186,19 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n"))
 
 
-def read_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
+def frequent_words(words: DataFrame) -> DataFrame:
+    """The words above the lowest count (in steps of a quarter octave) that at most ``FREQUENT`` reach."""
+    level = F.floor(4 * F.log2("n"))
+    reached, lowest = 0, math.inf
+    for step, size in words.groupBy(level).count().orderBy(F.desc(level)).collect():
+        reached += size
+        if reached > FREQUENT:
+            break
+        lowest = step
+    return words.where(level >= F.lit(lowest))
+
+
+def read_vocabulary(counts: DataFrame) -> Vocabulary:
     """The bounded part of the counts: frequent words and the most common endings."""
     words = counts.where(F.col("word") != "")
     ending = F.right(F.regexp_replace("word", "[.,]+$", ""), F.lit(2))
@@ -195,8 +207,8 @@ def read_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
     top = [tuple(r) for r in endings.orderBy(F.desc("n"), "ending").limit(OTHER).collect()]
     rest = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = counts.where(F.col("word") == "").first()
-    frequent = words.where(F.col("n") >= total / FREQUENT).select("word", "n")
-    return Vocabulary([tuple(r) for r in frequent.collect()], top,
+    frequent = frequent_words(words).select("word", "n").collect()
+    return Vocabulary([tuple(r) for r in frequent], top,
                       tuple(rest[i] - sum(e[i + 1] for e in top) for i in (0, 1)),
                       ends["n"] if ends else 0)
 
@@ -241,7 +253,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     all_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total, distinct = all_words["n"], all_words["v"]
     context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(read_vocabulary(counts, total))
+    vocabulary = context.broadcast(read_vocabulary(counts))
     weights = context.broadcast(train(learning, vocabulary))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
