@@ -15,10 +15,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 
     Later steps then start from a stored table: nothing upstream runs twice, a
     lost executor costs one task, and Spark knows the table's true size when it
-    picks a join.
+    picks a join. Spark deletes a finished step's shuffle files once its driver has
+    collected the step's plan as garbage; asking for that here frees their disk
+    before the next step fills its own.
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
