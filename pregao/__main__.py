@@ -11,8 +11,8 @@ from __future__ import annotations
 import argparse
 
 from pregao.plans import (
-    backtest, close_series, dashboard, dividend_history, dividends, fundamentals, history, loads,
-    operations, overview, price_changes, valuation)
+    backtest, close_series, dashboard, dividend_history, dividends, feed_checks, fundamentals,
+    history, loads, operations, overview, price_changes, risk, valuation)
 from pregao.session import build_session
 from pregao.streaming import jobs
 
@@ -71,6 +71,12 @@ JOBS = {
     "csv_round_trip": loads.run_csv_round_trip,
     "publish_dashboard": dashboard.run_publish_dashboard,
     "nightly_refresh": dashboard.run_nightly_refresh,
+    "append_csv_load": loads.run_append_csv_load,
+    "dividend_consistency": feed_checks.run_dividend_consistency,
+    "quote_vs_history": feed_checks.run_quote_vs_history,
+    "snapshot_changes": feed_checks.run_snapshot_changes,
+    "risk_profile": risk.run_risk_profile,
+    "barsi_backtest": risk.run_barsi_backtest,
     "stream_latest_bars": jobs.run_stream_latest_bars,
     "stream_daily_closes": jobs.run_stream_daily_closes,
     "stream_run_status": jobs.run_stream_run_status,

@@ -263,3 +263,20 @@ def run_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     store = fresh_store(spark)
     load_csv_folder(spark, folder, names, {"company_metrics": FUNDAMENTALS}, store)
     return store.read("company_metrics", FUNDAMENTALS)
+
+
+def run_append_csv_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the newest screener run under ``root`` and its stamp as CSV, append both
+    to the stored tables and return ``company_metrics`` after the load.
+
+    The row and column counts are stored as ``append_audit``.
+    """
+    schemas = {"company_metrics": FUNDAMENTALS, "refresh_stamp": REFRESH_STAMP}
+    loaded, store, folder = fresh_store(spark), fresh_store(spark), scratch_path(spark, "csv")
+    load_fundamentals(loaded, read_table(spark, root, "screener_pages"))
+    store.append("company_metrics", read_table(spark, root, "company_metrics"))
+    names = export_csv({"company_metrics": loaded.read("fundamentals", FUNDAMENTALS),
+                        "refresh_stamp": loaded.read("refresh_stamp", REFRESH_STAMP)}, folder)
+    load_csv_folder(spark, folder, names, schemas, store)
+    store.replace("append_audit", _audit(store, schemas))
+    return store.read("company_metrics", FUNDAMENTALS)
