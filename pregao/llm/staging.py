@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from pregao.session import scratch_path
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and read it back.
 
     Later steps then start from a stored table: nothing upstream runs twice, a
     lost executor costs one task, and Spark knows the table's true size when it
-    picks a join. Spark deletes a finished step's shuffle files once its driver has
-    collected the step's plan as garbage; asking for that here frees their disk
-    before the next step fills its own.
+    picks a join. The write's shuffle files go once it ends, before the next step
+    fills the disk with its own.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    path, settings = scratch_path(df.sparkSession, label), df.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES, "false")
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
