@@ -51,11 +51,16 @@ def daily_closes(bars: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("ts", "close")).getField("close").alias("close")))
 
 
+def latest_close_bars(bars: DataFrame) -> DataFrame:
+    """ticker, ts, close of the ticker's bar with the greatest ts, then close."""
+    best = (bars.filter(F.col("ts").isNotNull())
+            .groupBy("ticker").agg(F.max(F.struct("ts", "close")).alias("b")))
+    return best.select("ticker", "b.ts", "b.close")
+
+
 def latest_close_per_ticker(bars: DataFrame) -> DataFrame:
     """ticker, close: close of the ticker's bar with the greatest ts, then close."""
-    return (bars.filter(F.col("ts").isNotNull())
-            .groupBy("ticker")
-            .agg(F.max(F.struct("ts", "close")).getField("close").alias("close")))
+    return latest_close_bars(bars).select("ticker", "close")
 
 
 def rows_at_latest_ts(bars: DataFrame) -> DataFrame:

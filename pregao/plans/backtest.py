@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.functions.expressions import rounded_pct_change
-from pregao.operators.bars import daily_closes
+from pregao.functions.periods import add_months
+from pregao.operators.bars import daily_closes, since
 from pregao.sources.tables import read_table
 
 FIRST_AS_OF = dt.date(2020, 1, 31)
@@ -25,7 +26,7 @@ LAST_AS_OF = dt.date(2024, 12, 31)
 def price_changes_backtest(bars: DataFrame, first_as_of: dt.date = FIRST_AS_OF,
                            last_as_of: dt.date = LAST_AS_OF) -> DataFrame:
     """as_of, ticker, last_close, change_1m, change_1y for every month end."""
-    daily = daily_closes(bars)
+    daily = daily_closes(since(bars, add_months(first_as_of, -12)))
     ends = F.transform(F.sequence(F.lit(0), F.lit(12)),
                        lambda k: F.last_day(F.add_months(F.col("day"), k)))
     fanned = (daily.filter(F.col("day") <= F.lit(last_as_of))

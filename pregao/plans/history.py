@@ -126,26 +126,30 @@ def trading_days(bars: DataFrame) -> DataFrame:
 def missing_sessions(bars: DataFrame, share: float = TRADING_DAY_SHARE) -> DataFrame:
     """ticker, day: trading days strictly inside a ticker's history with no bar.
 
-    A trading day has rows from at least ``share`` of all tickers. Each
-    ticker's candidate days come from ``sequence`` over its own span
-    (bounded by the calendar), joined to the calendar on the day, minus the
-    days it has.
+    A trading day has rows from at least ``share`` of all tickers. Trading
+    days are numbered in time order, so two neighbouring days of a ticker show
+    by their numbers whether days lie between them, and only those days
+    become rows.
     """
-    # Distinct ticker-days (bounded by tickers x calendar days) feed four
+    # Distinct ticker-days (bounded by tickers x calendar days) feed several
     # branches; written once so the history is scanned once.
     days = materialize(with_day(bars).select("ticker", "day").distinct())
     universe = days.select(F.countDistinct("ticker")).scalar()
-    calendar = (days.groupBy("day").agg(F.count(F.lit(1)).alias("_tickers"))
-                .filter(F.col("_tickers") >= F.lit(share) * universe)
-                .select("day"))
-    spans = days.groupBy("ticker").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    inside = spans.select(
-        "ticker",
-        F.explode(F.when(F.date_add("_first", 1) <= F.date_sub("_last", 1),
-                         F.sequence(F.date_add("_first", 1), F.date_sub("_last", 1)))
-                  .otherwise(F.array().cast("array<date>"))).alias("day"))
-    return (inside.join(calendar, "day")
-            .join(days, ["ticker", "day"], "left_anti")
+    # One row per calendar day: ``_no`` counts the trading days up to it. The window
+    # has one partition, and the calendar bounds its rows whatever the history's size.
+    trading = (F.col("_tickers") >= F.lit(share) * universe).cast("int")
+    calendar = materialize(
+        days.groupBy("day").agg(F.count(F.lit(1)).alias("_tickers"))
+        .select("day", trading.alias("_trading"))
+        .withColumn("_no", F.sum("_trading").over(
+            Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
+    following = Window.partitionBy("ticker").orderBy("day")
+    gaps = (days.join(calendar, "day")
+            .select("ticker", (F.col("_no") + 1).alias("_from"),
+                    F.lead(F.col("_no") - F.col("_trading")).over(following).alias("_to"))
+            .filter(F.col("_from") <= F.col("_to")))
+    missing = gaps.select("ticker", F.explode(F.sequence("_from", "_to")).alias("_no"))
+    return (missing.join(calendar.filter(F.col("_trading") == 1), "_no")
             .select("ticker", "day"))
 
 

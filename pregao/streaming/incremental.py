@@ -249,3 +249,30 @@ def latest_bar_table(store: TableStore) -> DataFrame:
 
 
 SOURCES = {"price_bars": BARS, "run_logs": RUN_LOGS, "quote_payloads": QUOTE_PAYLOADS}
+
+
+def ceiling_alerts(payloads: DataFrame, ceilings: DataFrame) -> DataFrame:
+    """Quotes at or below their ticker's ceiling price, from payloads at rest or as a stream.
+
+    Columns: payload_id, ticker (as requested), fetched_at, price, ceiling, upside_pct.
+    Each payload is judged by itself, so neither order nor batches matter.
+    """
+    price = F.col("regular_market_price")
+    return (quotes.parse_quote_headers(payloads, keep=("ticker", "fetched_at"))
+            .join(ceilings, "ticker")
+            .filter((price > 0) & (price <= F.col("ceiling")))
+            .select("payload_id", "ticker", "fetched_at", price.alias("price"), "ceiling",
+                    ((F.col("ceiling") - price) / price * 100).alias("upside_pct")))
+
+
+def stream_ceiling_alerts(stream: DataFrame, ceilings: DataFrame, folder: str,
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the alerts to ``folder`` as Parquet.
+
+    The file sink lists the files of each finished batch, so a batch that runs
+    again after a stop neither loses nor repeats an alert.
+    """
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    return (ceiling_alerts(stream, ceilings).writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint).queryName("ceiling_alerts")
+            .trigger(**trigger).start(folder))
