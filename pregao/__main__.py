@@ -1,14 +1,18 @@
 """Command line: run one report or pipeline over a folder of stored tables.
 
     python -m pregao price_changes --root /data/market --out /data/out/price_changes
-    python -m pregao nightly_refresh --root /data/market --master local[8]
+    python -m pregao nightly_refresh --root /data/market --store /data/store \\
+        --as-of 2025-01-31 --batch-day 2025-01-31 --target-pct 6
 
-Without ``--out`` the first rows are printed. ``--list`` names every job.
+Without ``--out`` the first rows are printed. ``--list`` names every job. A job that
+publishes tables keeps them in ``--store``, where its next run goes on.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 
 from pregao.plans import (
     backtest, close_series, dashboard, dividend_history, dividends, feed_checks, fundamentals,
@@ -81,15 +85,39 @@ JOBS = {
     "stream_daily_closes": jobs.run_stream_daily_closes,
     "stream_run_status": jobs.run_stream_run_status,
     "stream_quote_refresh": jobs.run_stream_quote_refresh,
+    "stream_ceiling_alerts": jobs.run_stream_ceiling_alerts,
 }
 
 
+def job_settings(parser: argparse.ArgumentParser, args: argparse.Namespace) -> dict:
+    """The given options as arguments of the chosen job, which must take them."""
+    accepted, chosen = inspect.signature(JOBS[args.job]).parameters, {}
+    for option, values in {
+            "--as-of": {"as_of": args.as_of, "current_year": args.as_of and args.as_of.year},
+            "--batch-day": {"batch_day": args.batch_day},
+            "--target-pct": {"target_pct": args.target_pct},
+            "--store": {"store_root": args.store,
+                        "checkpoint": args.store and f"{args.store}/_checkpoints/{args.job}"},
+    }.items():
+        given = {k: v for k, v in values.items() if v is not None}
+        taken = {k: v for k, v in given.items() if k in accepted}
+        if given and not taken:
+            parser.error(f"{args.job} takes no {option}")
+        chosen |= taken
+    return chosen
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pregao", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="report or pipeline to run")
     parser.add_argument("--root", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--store", help="folder of the published tables (default: a new one)")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="report date, YYYY-MM-DD")
+    parser.add_argument("--batch-day", type=dt.date.fromisoformat,
+                        help="day of the quote run to load, YYYY-MM-DD")
+    parser.add_argument("--target-pct", type=float, help="dividend yield to aim at, in percent")
     parser.add_argument("--master", help="Spark master (default: from the environment)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -101,8 +129,9 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; use --list")
     if not args.root:
         parser.error("--root is required")
+    settings = job_settings(parser, args)
     spark = build_session(master=args.master)
-    result = JOBS[args.job](spark, args.root)
+    result = JOBS[args.job](spark, args.root, **settings)
     if "rank" in result.columns and "ticker" in result.columns:
         result = valuation.in_rank_order(result)
     if args.out:

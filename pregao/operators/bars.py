@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pregao.functions.expressions import bar_order, day_of, ntz_literal
 from pregao.schemas import BAR_VALUES
+from pregao.session import stored
 
 BAR_COLUMNS = ["ticker", "ts", *BAR_VALUES]
 
@@ -66,12 +67,12 @@ def latest_close_per_ticker(bars: DataFrame) -> DataFrame:
 def rows_at_latest_ts(bars: DataFrame) -> DataFrame:
     """Every bar at its ticker's greatest ts, ties and repeats kept.
 
-    The per-ticker maximum is a small table; the join is on ``(ticker, ts)``
-    so the hot ticker's rows spread over many partitions if it is shuffled,
-    and adaptive execution broadcasts the maximum when it is measured small.
+    The per-ticker maximum is stored first, so its size is known before the join
+    and the bars need no shuffle while it is small. If it is not, the join on
+    ``(ticker, ts)`` spreads the hot ticker's rows over many partitions.
     """
     valid = bars.filter(F.col("ts").isNotNull())
-    newest = valid.groupBy("ticker").agg(F.max("ts").alias("ts"))
+    newest = stored(valid.groupBy("ticker").agg(F.max("ts").alias("ts")), "newest")
     return valid.join(newest, ["ticker", "ts"], "left_semi").select(*BAR_COLUMNS)
 
 

@@ -41,7 +41,8 @@ def close_series(bars: DataFrame, fundamentals: DataFrame,
             .select("period", "ticker", "day", round2("close").alias("close"), "label"))
 
 
-def run_close_series(spark: SparkSession, root: str) -> DataFrame:
+def run_close_series(spark: SparkSession, root: str,
+                     as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Close series over the tables stored under ``root``."""
     return close_series(read_table(spark, root, "price_bars"),
-                        read_table(spark, root, "company_metrics"))
+                        read_table(spark, root, "company_metrics"), as_of)

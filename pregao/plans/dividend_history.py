@@ -66,8 +66,9 @@ def dividend_history(yields: DataFrame, amounts: DataFrame, fundamentals: DataFr
                     F.explode(scopes).alias("scope")))
 
 
-def run_dividend_history(spark: SparkSession, root: str) -> DataFrame:
+def run_dividend_history(spark: SparkSession, root: str,
+                         current_year: int = CURRENT_YEAR) -> DataFrame:
     """Dividend history over the tables stored under ``root``."""
     return dividend_history(read_table(spark, root, "dividend_yields"),
                             read_table(spark, root, "dividend_amounts"),
-                            read_table(spark, root, "company_metrics"))
+                            read_table(spark, root, "company_metrics"), current_year)

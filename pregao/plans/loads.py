@@ -23,7 +23,7 @@ from pregao.plans import prices
 from pregao.schemas import (
     BARS, DIVIDEND_AMOUNTS, DIVIDEND_YIELDS, FUNDAMENTALS, INCOME_STATEMENTS, QUOTES,
     REFRESH_STAMP, REJECTS)
-from pregao.session import scratch_path
+from pregao.session import materialize, scratch_path
 from pregao.sources import company_data, quotes, screener
 from pregao.sources.csv_stage import export_csv, load_csv_folder
 from pregao.sources.store import TableStore
@@ -54,6 +54,7 @@ def load_fundamentals(store: TableStore, pages: DataFrame,
     run is accepted the snapshot and the stamp keep their previous version.
     Returns the load audit, which is also stored as ``fundamentals_audit``.
     """
+    pages = materialize(screener.screener_elements(pages))
     gate = screener.screener_gate(pages, min_records)
     has_accepted = gate.filter(F.col("accepted")).limit(1).count() > 0
     rejects = screener.screener_rejects(pages)
@@ -132,59 +133,63 @@ def load_dividends(store: TableStore, payloads: DataFrame, feed: str,
 
 # --- runners over stored raw tables ---------------------------------------
 
-def fresh_store(spark: SparkSession, label: str = "store") -> TableStore:
-    """A new, empty store under the session's shared checkpoint folder."""
-    return TableStore(spark, scratch_path(spark, label))
+def open_store(spark: SparkSession, store_root: str | None = None) -> TableStore:
+    """The store at ``store_root``, or a new one under the session's shared folder."""
+    return TableStore(spark, store_root or scratch_path(spark, "store"))
 
 
-def run_load_fundamentals(spark: SparkSession, root: str) -> DataFrame:
+def run_load_fundamentals(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Load the screener pages under ``root``; return the published snapshot."""
-    store = fresh_store(spark)
+    store = open_store(spark, store_root)
     load_fundamentals(store, read_table(spark, root, "screener_pages"))
     return store.read("fundamentals", FUNDAMENTALS)
 
 
 def run_refresh_stamp(spark: SparkSession, root: str) -> DataFrame:
     """Load the screener pages under ``root``; return the published refresh stamp."""
-    store = fresh_store(spark)
+    store = open_store(spark)
     store.replace("refresh_stamp", screener.refresh_stamp(
         read_table(spark, root, "screener_pages")))
     return store.read("refresh_stamp", REFRESH_STAMP)
 
 
-def _seeded_store(spark: SparkSession, root: str) -> TableStore:
-    store = fresh_store(spark)
-    prices.seed_history(store, read_table(spark, root, "price_bars"))
+def seeded_store(spark: SparkSession, root: str, store_root: str | None = None) -> TableStore:
+    """The store with a price history: its own, or at first the bars under ``root``."""
+    store = open_store(spark, store_root)
+    if not store.exists(prices.HISTORY):
+        prices.seed_history(store, read_table(spark, root, "price_bars"))
     return store
 
 
-def run_load_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the stored history under ``root`` with the 2024-12-30 quote run
+def run_load_prices(spark: SparkSession, root: str, store_root: str | None = None,
+                    batch_day: dt.date = prices.BATCH_DAY) -> DataFrame:
+    """Refresh the stored history under ``root`` with the quote run of ``batch_day``
     (market-wide cutoff); return the refreshed history."""
-    store = _seeded_store(spark, root)
-    load_prices(store, read_table(spark, root, "quote_payloads"), scope="global")
+    store = seeded_store(spark, root, store_root)
+    load_prices(store, read_table(spark, root, "quote_payloads"), batch_day, scope="global")
     return prices.read_history(store)
 
 
-def run_refresh_bars_by_ticker(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the stored history under ``root`` with the 2024-12-30 quote run,
+def run_refresh_bars_by_ticker(spark: SparkSession, root: str, store_root: str | None = None,
+                               batch_day: dt.date = prices.BATCH_DAY) -> DataFrame:
+    """Refresh the stored history under ``root`` with the quote run of ``batch_day``,
     cutting each ticker at its own earliest batch day; return the history."""
-    store = _seeded_store(spark, root)
-    payloads = read_table(spark, root, "quote_payloads")
-    prices.apply_batch(store, prices.one_bar_per_day(prices.batch_bars(payloads)), "ticker")
+    store = seeded_store(spark, root, store_root)
+    bars = prices.batch_bars(read_table(spark, root, "quote_payloads"), batch_day)
+    prices.apply_batch(store, prices.one_bar_per_day(bars), "ticker")
     return prices.read_history(store)
 
 
 def run_replay_quote_runs(spark: SparkSession, root: str) -> DataFrame:
     """Apply every quote run under ``root`` in time order; return the final history."""
-    store = _seeded_store(spark, root)
+    store = seeded_store(spark, root)
     replay_quote_runs(store, read_table(spark, root, "quote_payloads"))
     return prices.read_history(store)
 
 
 def run_batch_latest_bars(spark: SparkSession, root: str) -> DataFrame:
     """Publish the latest bars of the 2024-12-30 quote run under ``root``; read them back."""
-    store = fresh_store(spark)
+    store = open_store(spark)
     store.replace("latest_bars",
                   prices.batch_latest_bars(read_table(spark, root, "quote_payloads")))
     return store.read("latest_bars", BARS)
@@ -192,30 +197,32 @@ def run_batch_latest_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def run_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Publish the newest header per symbol over all quote runs under ``root``."""
-    store = fresh_store(spark)
+    store = open_store(spark)
     df = prices.latest_quotes(read_table(spark, root, "quote_payloads"))
     store.replace("quotes", df)
     return store.read("quotes", df.schema)
 
 
-def run_load_income_statements(spark: SparkSession, root: str) -> DataFrame:
+def run_load_income_statements(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Load the income payloads under ``root``; return the published table."""
-    store = fresh_store(spark)
+    store = open_store(spark, store_root)
     load_income_statements(store, read_table(spark, root, "ticker_payloads"))
     return store.read("income_statements", INCOME_STATEMENTS)
 
 
-def run_load_dividend_yields(spark: SparkSession, root: str) -> DataFrame:
+def run_load_dividend_yields(spark: SparkSession, root: str, store_root: str | None = None,
+                             current_year: int = CURRENT_YEAR) -> DataFrame:
     """Load the yield payloads under ``root``; return the published table."""
-    store = fresh_store(spark)
-    load_dividends(store, read_table(spark, root, "ticker_payloads"), "yield")
+    store = open_store(spark, store_root)
+    load_dividends(store, read_table(spark, root, "ticker_payloads"), "yield", current_year)
     return store.read("dividend_yields", DIVIDEND_YIELDS)
 
 
-def run_load_dividend_amounts(spark: SparkSession, root: str) -> DataFrame:
+def run_load_dividend_amounts(spark: SparkSession, root: str, store_root: str | None = None,
+                              current_year: int = CURRENT_YEAR) -> DataFrame:
     """Load the amount payloads under ``root``; return the published table."""
-    store = fresh_store(spark)
-    load_dividends(store, read_table(spark, root, "ticker_payloads"), "amount")
+    store = open_store(spark, store_root)
+    load_dividends(store, read_table(spark, root, "ticker_payloads"), "amount", current_year)
     return store.read("dividend_amounts", DIVIDEND_AMOUNTS)
 
 
@@ -260,7 +267,7 @@ def run_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     declared schema and return the rows read back."""
     folder = scratch_path(spark, "csv")
     names = export_csv({"company_metrics": read_table(spark, root, "company_metrics")}, folder)
-    store = fresh_store(spark)
+    store = open_store(spark)
     load_csv_folder(spark, folder, names, {"company_metrics": FUNDAMENTALS}, store)
     return store.read("company_metrics", FUNDAMENTALS)
 
@@ -272,7 +279,7 @@ def run_append_csv_load(spark: SparkSession, root: str) -> DataFrame:
     The row and column counts are stored as ``append_audit``.
     """
     schemas = {"company_metrics": FUNDAMENTALS, "refresh_stamp": REFRESH_STAMP}
-    loaded, store, folder = fresh_store(spark), fresh_store(spark), scratch_path(spark, "csv")
+    loaded, store, folder = open_store(spark), open_store(spark), scratch_path(spark, "csv")
     load_fundamentals(loaded, read_table(spark, root, "screener_pages"))
     store.append("company_metrics", read_table(spark, root, "company_metrics"))
     names = export_csv({"company_metrics": loaded.read("fundamentals", FUNDAMENTALS),

@@ -98,12 +98,14 @@ def price_changes(bars: DataFrame, fundamentals: DataFrame,
                     "change_1y", "change_5y", "label"))
 
 
-def run_price_changes(spark: SparkSession, root: str) -> DataFrame:
+def run_price_changes(spark: SparkSession, root: str,
+                      as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Price-change report over the tables stored under ``root``."""
     return price_changes(read_table(spark, root, "price_bars"),
-                         read_table(spark, root, "company_metrics"))
+                         read_table(spark, root, "company_metrics"), as_of)
 
 
-def run_price_change_values(spark: SparkSession, root: str) -> DataFrame:
+def run_price_change_values(spark: SparkSession, root: str,
+                            as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Typed price changes over the tables stored under ``root``."""
-    return price_change_values(read_table(spark, root, "price_bars"))
+    return price_change_values(read_table(spark, root, "price_bars"), as_of)

@@ -67,6 +67,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read back.
+
+    Spark then knows the table's true size before it plans a join with it, and
+    broadcasts it only if it is small; a join with a large side skips its shuffle.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the copy.
 

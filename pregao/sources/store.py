@@ -134,6 +134,19 @@ class TableStore:
         self._commit(name, version, {_WHOLE: path}, tag)
         return version
 
+    def replace_set(self, name: str, members: dict[str, DataFrame]) -> int:
+        """Stage every member, then publish all of them as one version of ``name``.
+
+        Members may differ in their columns; ``read`` takes one by ``parts``. A
+        failure on the way leaves the whole previous set readable.
+        """
+        version = self.version(name) + 1
+        base = f"{self._table(name)}/data/{self._folder(version)}"
+        for member, df in members.items():
+            df.write.mode("errorifexists").parquet(f"{base}/{member}")
+        self._commit(name, version, {member: f"{base}/{member}" for member in members})
+        return version
+
     def ensure(self, name: str, schema: T.StructType) -> int:
         """Create ``name`` as an empty table of ``schema`` unless it exists."""
         current = self.version(name)

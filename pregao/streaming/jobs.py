@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pregao.plans.valuation import TARGET_PCT, barsi_ceilings
+from pregao.plans.valuation import CURRENT_YEAR, TARGET_PCT, barsi_ceilings
 from pregao.schemas import BARS, QUOTE_PAYLOADS, RUN_LOGS
 from pregao.session import materialize, scratch_path
 from pregao.sources.store import TableStore
@@ -69,13 +69,14 @@ def run_stream_quote_refresh(spark: SparkSession, root: str, store_root: str | N
 
 def run_stream_ceiling_alerts(spark: SparkSession, root: str, store_root: str | None = None,
                               checkpoint: str | None = None,
+                              current_year: int = CURRENT_YEAR,
                               target_pct: float = TARGET_PCT) -> DataFrame:
     """Quotes at which a stock can be bought within its ceiling price, from quote
     payloads read as a stream; dividends, prices and companies are read as stored."""
     store_root, checkpoint = _paths(spark, store_root, checkpoint)
     ceilings = materialize(barsi_ceilings(
         read_table(spark, root, "dividend_amounts"), read_table(spark, root, "price_bars"),
-        read_table(spark, root, "company_metrics"), target_pct=target_pct))
+        read_table(spark, root, "company_metrics"), current_year, target_pct))
     stream = inc.landing_stream(spark, root, QUOTE_PAYLOADS, "quote_payloads.parquet")
     folder = f"{store_root}/ceiling_alerts"
     inc.stream_ceiling_alerts(stream, ceilings, folder, checkpoint).awaitTermination()
