@@ -1,13 +1,12 @@
 """Similarity join of documents on five-word shingles: a MinHash LSH forest.
 
 Each distinct text gets one label per tree: its min-hashes in 12-bit steps,
-first step first, so the sorted labels of a tree are a prefix trie. Texts are
-matched on ever shorter prefixes; ``prefix_depth`` is where a pair at the
-threshold meets in some tree with the target recall. Below that depth each text
-is compared with its bucket's first text and with its nearest neighbours in
-trie order (the longest shared prefixes), so a bucket of any size gives a number
-of pairs in proportion to its texts, and buckets of up to ``NEIGHBOURS + 1``
-give all pairs. Every pair is verified on the whole shingle sets.
+first step first. Texts whose labels agree up to ``prefix_depth`` in some tree
+share a bucket there; pairs at the threshold do so with the target recall. All
+texts of a bucket are compared with each other, on their whole shingle sets. A
+large bucket is dealt into parts, and each two parts meet in a group of their own,
+so no task holds more than two parts. Groups return one row per text, not per
+pair: the links it has there, and a text of its class.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.llm.shingles import shingle_hashes
@@ -28,8 +27,10 @@ TREES = 12
 STEPS = 5
 STEP_BITS = 12
 TARGET_RECALL = 0.999
-NEIGHBOURS = 4
-BUCKET_ROWS = 1000
+PART_TEXTS = 500
+PART_CHARS = 2_000_000
+_COLUMNS = 4096
+_GROUP = ["tree", "prefix", "low", "high"]
 
 _FACTORS = (np.random.default_rng(11).integers(0, 2**63, (TREES, STEPS), np.uint64)
             * np.uint64(2) + np.uint64(1))
@@ -65,39 +66,125 @@ def _label_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at:at + 500]
             yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "node": part["node"],
+                                "n_chars": part["text"].str.len(),
                                 "labels": forest_labels(list(part["text"]))})
 
 
-def _similarities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def shingle_sets(texts: list[str]) -> list[np.ndarray]:
+    """Each text's distinct shingles."""
+    sets: list[np.ndarray] = []
+    for at in range(0, len(texts), 500):
+        hashes, sizes = shingle_hashes(texts[at:at + 500])
+        sets += [np.unique(x) for x in np.split(hashes, np.cumsum(sizes)[:-1])]
+    return sets
+
+
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each of ``right`` (places in ``sets``)."""
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        sizes = np.array([[len(sets[0]), both], [both, len(sets[1])]])
+        return sizes[np.ix_(left, right)]
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = times > 1
+    used = shared[element]
+    owner, column = owner[used], (np.cumsum(shared) - 1)[element[used]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    out = np.zeros((len(left), len(right)))
+    for at in range(0, int(shared.sum()), _COLUMNS):
+        cut = slice(*np.searchsorted(column, [at, at + _COLUMNS]))
+        held = np.zeros((len(sets), min(_COLUMNS, int(shared.sum()) - at)), np.float32)
+        held[owner[cut], column[cut] - at] = 1
+        out += held[left] @ held[right].T
+    return out
+
+
+def class_heads(similar: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that links lead to."""
+    heads = np.full(len(similar), -1)
+    for i in range(len(similar)):
+        if heads[i] < 0:
+            heads[i], reached = i, np.array([i])
+            while len(reached):
+                reached = np.flatnonzero(similar[reached].any(0) & (heads < 0))
+                heads[reached] = i
+    return heads
+
+
+def _unmet(prefixes: np.ndarray, tree: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Pairs that share no bucket of an earlier tree, so that each pair counts once."""
+    unmet = left[:, None] != right
+    for earlier in range(tree):
+        unmet &= prefixes[left, earlier][:, None] != prefixes[right, earlier]
+    return unmet
+
+
+def _compare_groups(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links and class heads of texts within each group of ``rows``, which are in group order."""
+    keys, part = rows[_GROUP].to_numpy(), rows["part"].to_numpy()
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    prefixes, texts = np.stack(rows["prefixes"].to_numpy()), rows["text"].to_numpy()
+    edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(rows)]
+    found = []
+    for start, end in zip(edges, edges[1:]):
+        tree, _, low, high = keys[start]
+        left, right = (np.flatnonzero(part[start:end] == p) for p in (low, high))
+        unmet = _unmet(prefixes[start:end], tree, left, right)
+        if not unmet.any():
+            continue
+        sets = shingle_sets(list(texts[start:end]))
+        sizes = np.array([len(s) for s in sets])
+        a, b = sizes[left][:, None], sizes[right]
+        unmet &= np.minimum(a, b) >= SIMILARITY * np.maximum(a, b) - 1e-6
+        if not unmet.any():
+            continue
+        both = overlaps(sets, left, right)
+        similar = np.zeros((end - start, end - start), bool)
+        similar[np.ix_(left, right)] = unmet & (both / (a + b - both) >= SIMILARITY)
+        similar |= similar.T
+        linked = np.flatnonzero(similar.any(0))
+        found.append((nodes[start:end][linked], nodes[start:end][class_heads(similar)[linked]],
+                      similar[linked] @ copies[start:end]))
+    columns = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0, np.int64)] * 3
+    return pd.DataFrame(dict(zip(("node", "head", "links"), columns)))
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare whole groups; the last one of a batch may go on in the next."""
+    rest = None
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.iloc[at:at + 500]
-            hashes, sizes = shingle_hashes([*part["text_a"], *part["text_b"]])
-            sets = [np.unique(x) for x in np.split(hashes, np.cumsum(sizes)[:-1])]
-            both = np.array([len(np.intersect1d(a, b, assume_unique=True))
-                             for a, b in zip(sets, sets[len(part):])])
-            either = np.array([len(a) + len(b) for a, b in zip(sets, sets[len(part):])]) - both
-            yield pd.DataFrame({"a": part["a"], "b": part["b"], "similarity": both / either})
+        if len(batch):
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = (rows[_GROUP] == rows[_GROUP].iloc[-1]).all(axis=1).to_numpy().argmax()
+            rest = rows.iloc[last:]
+            if last:
+                yield _compare_groups(rows.iloc[:last])
+    if rest is not None:
+        yield _compare_groups(rest)
 
 
-def candidate_pairs(labels: DataFrame) -> DataFrame:
-    """Pairs of nodes ``a < b`` to verify, from ``node`` and its ``labels``."""
+def comparison_groups(texts: DataFrame) -> DataFrame:
+    """Each text once for every group that it is compared in."""
     shift = (STEPS - prefix_depth()) * STEP_BITS
-    leaves = stage(labels.select("node", F.posexplode("labels").alias("tree", "label"))
-                   .withColumn("prefix", F.shiftright("label", shift)), "leaves")
-    buckets = stage(leaves.groupBy("tree", "prefix")
-                    .agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1"),
+    prefixes = F.transform("labels", lambda label: F.shiftright(label, shift))
+    leaves = stage(texts.select("node", "n_chars", F.posexplode(prefixes).alias("tree", "prefix")),
+                   "leaves")
+    buckets = leaves.groupBy("tree", "prefix").agg(
+        F.count("*").alias("n"), F.sum("n_chars").alias("chars"), F.min("node").alias("first"),
+        F.max("node").alias("last"), F.bit_xor("node").alias("mixed")).where("n > 1")
+    # The same texts often meet in several trees; the first one is enough.
+    buckets = buckets.groupBy("n", "first", "last", "mixed").agg(
+        F.min(F.struct("tree", "prefix", "chars")).alias("bucket")).select("n", "bucket.*")
+    parts = F.least("n", F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("chars") / PART_CHARS)))
+    buckets = stage(buckets.select("tree", "prefix", F.greatest(parts, F.lit(1)).alias("parts")),
                     "buckets")
-    # A crowded bucket is searched in parts; its first text still meets all of it.
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BUCKET_ROWS))
-    members = leaves.join(buckets, ["tree", "prefix"]).withColumn("part", part)
-    near = Window.partitionBy("tree", "prefix", "part").orderBy("label", "node")
-    others = F.array("first", *[F.lag("node", k).over(near) for k in range(1, NEIGHBOURS + 1)])
-    return (members.select("node", others.alias("others"))
-            .select("node", F.explode(F.array_distinct("others")).alias("other"))
-            .where("other <> node")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            .distinct())
+    members = (leaves.join(buckets, ["tree", "prefix"])
+               .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    return members.select("node", "tree", "prefix", "part", F.least("part", "other").alias("low"),
+                          F.greatest("part", "other").alias("high"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -134,28 +221,30 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("node"), text.alias("text"))
-    labelled = stage(rows.mapInPandas(_label_texts, "doc_id long, node long, labels array<long>"),
+    labelled = stage(rows.mapInPandas(_label_texts, "doc_id long, node long, n_chars long,"
+                                     " labels array<long>"),
                      "labels")
     texts = stage(labelled.where("labels IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
-        F.first("labels").alias("labels")), "texts")
-    pairs = stage(candidate_pairs(texts), "pairs")
-    involved = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-                     .join(texts.select(F.col("node").alias("id"), "first_id"), "id"), "involved")
+        F.first("n_chars").alias("n_chars"), F.first("labels").alias("labels")), "texts")
+    groups = stage(comparison_groups(texts), "groups")
+    shift = (STEPS - prefix_depth()) * STEP_BITS
+    involved = stage(groups.select(F.col("node").alias("id")).distinct().join(texts.select(
+        F.col("node").alias("id"), "first_id", "copies",
+        F.transform("labels", lambda label: F.shiftright(label, shift)).alias("prefixes")), "id"),
+        "involved")
     # Texts to compare grow with the corpus: these joins shuffle at every size.
     stored = stage(rows.join(involved.hint("merge"), (F.col("node") == F.col("id"))
-                             & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-                   .select("node", "text").dropDuplicates(["node"]), "compared")
-    verified = (pairs.hint("merge").join(stored.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(stored.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-                      .hint("merge"), "b")
-                .select("a", "b", "text_a", "text_b")
-                .mapInPandas(_similarities, "a long, b long, similarity double"))
-    links = stage(verified.where(F.col("similarity") >= SIMILARITY), "verified")
-
-    ends = links.select("a", "b").union(links.select("b", "a"))
-    linked = (ends.join(texts.select(F.col("node").alias("b"), "copies"), "b")
-              .groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others")))
+                             & F.col("doc_id").eqNullSafe(F.col("first_id")))
+                   .select("node", "copies", "prefixes", "text").dropDuplicates(["node"]),
+                   "compared")
+    found = stage(groups.hint("merge").join(stored, "node").repartition(*_GROUP)
+                  .sortWithinPartitions(*_GROUP)
+                  .select(*_GROUP, "part", "node", "copies", "prefixes", "text")
+                  .mapInPandas(_compare, "node long, head long, links long"), "found")
+
+    linked = found.groupBy("node").agg(F.sum("links").alias("others"))
+    links = found.select(F.col("node").alias("a"), F.col("head").alias("b")).where("a <> b").distinct()
     members = (texts.select("node", "copies", "first_id").join(components(links), "node", "left")
                .join(linked, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))

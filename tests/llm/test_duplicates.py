@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -94,6 +95,25 @@ def test_large_groups_and_chains_stay_one_class(spark):
     assert got == {i: 0 if i < 60 else 60 for i in range(90)}
 
 
+@pytest.mark.parametrize("part_texts", [500, 70])
+def test_independent_edits_of_one_text_are_one_class(spark, monkeypatch, part_texts):
+    """Each edited copy is similar to the original alone, in one part of a bucket or in several."""
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", part_texts)
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(original)]
+    for copy in range(300):
+        words = list(original)
+        for at in rng.sample(range(0, 1000, 5), 16):
+            words[at] = f"edit{copy}"
+        texts.append(" ".join(words))
+    links, groups = brute_links(list(enumerate(texts)))
+    assert len(groups) == 1 and links[0] == 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in near_duplicates.similar_documents(docs).collect()}
+    assert got == {(i, 0, links[i]) for i in range(301)}
+
+
 def test_empty_tables(no_docs):
     assert substrings.remove_substrings(no_docs).count() == 0
     assert near_duplicates.similar_documents(no_docs).count() == 0
