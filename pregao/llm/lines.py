@@ -1,9 +1,9 @@
-"""Removing passages that repeat across documents, by line hashing.
+"""Removing lines that repeat within or across documents, by line hashing.
 
 Each line is normalised (case and white space) and hashed, and digests are
-grouped over all documents. The occurrence in the smallest doc_id stays; later
-ones are removed where adjacent repeated lines add up to ``MIN_WORDS`` words, so
-a short line that many documents share by chance (a greeting, a heading) stays.
+grouped over all documents. The first occurrence in the smallest doc_id stays, all
+later ones are removed. With ``min_words``, they are removed only where adjacent
+repeated lines add up to so many words, which keeps greetings and headings.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pregao.llm.staging import stage
 from pregao.sources.tables import read_table
 
-MIN_WORDS = 30
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -55,7 +54,7 @@ def _digest_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                           "digest"]).astype({"doc_id": "Int64"})
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """``doc_id``, the remaining ``text`` and the ``removed`` spans for each row of ``docs``.
 
     Spans are code points of the original text. A null text counts as empty, a
@@ -92,7 +91,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Remove repeated passages from all stored documents."""
+    """Remove every repeated line from all stored documents."""
     found = remove_repeats(read_table(spark, root, "documents"))
     cut = F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", F.size("removed").cast("long").alias("n_removed_spans"),
