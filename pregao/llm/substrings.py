@@ -34,11 +34,13 @@ DEPTH = 50
 ANCHOR = 12
 SIDE = (DEPTH - ANCHOR) // 2
 BLOCK_BYTES = 2_000_000
+SIDE_BITS = 22
 _SPREAD = DEPTH - ANCHOR + 1
 _SCALE, _BACK = powers(2 * BLOCK_BYTES)
-# Packed, since every suffix of the corpus passes the first shuffle: digits is anchor
-# and content, sides is left and right, place is start, size and repeated.
-_RUNS = "digits long, sides long, doc_id long, text_key int, place long"
+# Packed, since every suffix of the corpus passes the first shuffle: sides is anchor, left
+# and right, place is start, size and repeated. Sides only tell which runs to look at, so
+# some bits of them do; runs count as equal by content, the whole hash of their text.
+_RUNS = "content long, sides long, doc_id long, text_key int, place long"
 _LAST = 2**63 - 1
 
 
@@ -99,9 +101,11 @@ def find_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
             _hash(totals, place, np.minimum(place + ANCHOR + SIDE, ends[of])))
 
 
-def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """The upper halves of two hashes in one long."""
-    return (high & ~np.uint64(0xFFFFFFFF) | low >> np.uint64(32)).view(np.int64)
+def _pack_sides(anchor: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The upper bits of three hashes in one long: 20 of the anchor, 22 of each side."""
+    cut = np.uint64(64 - SIDE_BITS)
+    return (anchor >> np.uint64(2 * SIDE_BITS) << np.uint64(2 * SIDE_BITS)
+            | left >> cut << np.uint64(SIDE_BITS) | right >> cut).view(np.int64)
 
 
 def _block_runs(doc_ids: np.ndarray, keys: np.ndarray, block: list[tuple]) -> pd.DataFrame:
@@ -124,7 +128,7 @@ def _block_runs(doc_ids: np.ndarray, keys: np.ndarray, block: list[tuple]) -> pd
                       anchor)
     place = start[heads] << 24 | size << 1 | repeated[heads]
     return pd.DataFrame({
-        "digits": _pair(anchor, content)[heads], "sides": _pair(left, right)[heads],
+        "content": content.view(np.int64)[heads], "sides": _pack_sides(anchor, left, right)[heads],
         "doc_id": docs[heads], "text_key": keys[row][heads], "place": place})
 
 
@@ -185,18 +189,18 @@ def remove_substrings(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"),
                        F.hash(text).alias("text_key"), text.alias("text"))
-    anchor = F.shiftright("digits", 32)
+    anchor, mask = F.shiftright("sides", 2 * SIDE_BITS), F.lit((1 << SIDE_BITS) - 1)
     runs = (rows.mapInPandas(_find_all_runs, _RUNS).repartition(anchor)
-            .withColumns({"anchor": anchor, "left": F.shiftright("sides", 32),
-                          "right": F.col("sides").bitwiseAND(0xFFFFFFFF)}))
+            .withColumns({"anchor": anchor, "left": F.shiftright("sides", SIDE_BITS).bitwiseAND(mask),
+                          "right": F.col("sides").bitwiseAND(mask)}))
     # Runs of equal text agree on their left or on their right.
     for side in ("left", "right"):
-        group = Window.partitionBy("anchor", side).orderBy("digits").rowsBetween(
+        group = Window.partitionBy("anchor", side).orderBy("content").rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing)
-        same = Window.partitionBy("anchor", side, "digits")
+        same = Window.partitionBy("anchor", side, "content")
         runs = runs.withColumns({
             f"{side}_open": (F.min("doc_id").over(group) < F.max("doc_id").over(group))
-            & (F.min("digits").over(group) < F.max("digits").over(group)),
+            & (F.min("content").over(group) < F.max("content").over(group)),
         }).withColumn(f"{side}_same", F.min("doc_id").over(same) < F.col("doc_id"))
     found = stage(
         runs.withColumn("repeated", (F.col("place").bitwiseAND(1) == 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from pregao.llm import near_duplicates, substrings
@@ -52,6 +53,22 @@ def test_long_texts_are_cut_into_blocks_without_loss():
     assert seen == {(i, k, t[k:k + 50]) for i, t in enumerate(texts) for k in range(len(t) - 49)}
 
 
+def test_runs_that_agree_in_half_their_hash_stay(spark):
+    """Different ends of a shared passage, chosen so that the upper hash halves are equal."""
+    passage, seen, found = b"one passage that many documents share here ", {}, []
+    for first in range(0, 280_000, 70_000):
+        texts = [passage + b"%07d" % i for i in range(first, first + 70_000)]
+        part, _, _, anchor, content, left, _ = substrings.find_runs(texts)
+        for key in zip(anchor.tolist(), left.tolist(), (content >> np.uint64(32)).tolist(),
+                       part.tolist()):
+            text = texts[key[3]].decode()
+            if seen.setdefault(key[:3], text) != text:
+                found.append((seen[key[:3]], text))
+    assert found
+    docs = spark.createDataFrame(list(enumerate(found[0])), "doc_id long, text string")
+    assert [r["removed"] for r in substrings.remove_substrings(docs).collect()] == [[], []]
+
+
 def brute_links(rows):
     """Links of each row and the classes they make, comparing all pairs."""
     sets = []
