@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -33,3 +34,15 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows above the lowest ``n`` (in steps of a quarter octave) that at most ``most`` reach."""
+    level = F.floor(4 * F.log2("n"))
+    reached, lowest = 0, math.inf
+    for step, size in counts.groupBy(level).count().orderBy(F.desc(level)).collect():
+        reached += size
+        if reached > most:
+            break
+        lowest = step
+    return counts.where(level >= F.lit(lowest))
