@@ -15,10 +15,13 @@ meet their counts in a join, so no pair's count leaves its task unbounded.
 from __future__ import annotations
 
 import json
+import math
 import os
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,11 +36,16 @@ from pregao.sources.tables import read_table
 
 FREQUENT = 1_000_000
 SMALL_GROUP = 4096
+CACHED_WORDS = 400_000
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string,"
             " a array<int>, b array<int>, times array<int>")
 # The split pattern that the byte-level vocabulary was made with.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space is Unicode's, which has no separators from U+001C to U+001F.
+_WIDE_GAP = re.compile(r" (?<=[^\S\x1c-\x1f] )")
+_WORD_END = re.compile(r"(?<=[\S\x1c-\x1f])(?= )")
+
 
 class ByteTokens:
     """A byte-level vocabulary whose ids rank its merges; a space goes before the text."""
@@ -71,28 +79,50 @@ class PieceTokens:
             self.bytes[i] = (bytes([int(piece[3:-1], 16)]) if self._processor.is_byte(i)
                              else piece.replace("▁", " ").encode())
 
+        self._space = self._processor.piece_to_id("▁")
+        if any("▁" in self._processor.id_to_piece(i).lstrip("▁") for i in self.bytes):
+            raise ValueError(f"{path} has pieces that reach over a space; words can't be encoded alone")
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._processor.encode(texts, num_threads=1)
+        return [ids or [self._space] for ids in self._processor.encode(texts, num_threads=1)]
 
 
 def common_values(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """Places in two ascending lists of the values that both hold."""
+    """Places in two strictly ascending lists of the values that both hold."""
     if len(a) > len(b):
         return common_values(b, a)[::-1]
-    low, places, others = 0, [], []
+    end, low, places, others = len(b), 0, [], []
+    b = [*b, math.inf]
     for place, value in enumerate(a):
-        high, jump = low, 1
-        while high < len(b) and b[high] < value:
-            low, high, jump = high + 1, high + jump, 2 * jump
-        low = bisect_left(b, value, low, min(high, len(b)))
-        if low == len(b):
-            break
+        if b[low] < value:
+            high, jump = low + 1, 2
+            while b[high] < value:
+                low, high, jump = high, min(high + jump, end), 2 * jump
+            low = bisect_left(b, value, low + 1, high)
         if b[low] == value:
             places.append(place)
             others.append(low)
+            low += 1
     return places, others
 
 
+def group_text(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray,
+               names: list[str], b_first: int) -> str:
+    """Groups as text, ``a1,a2|b1;a3|b2,b3``.
+
+    ``names`` holds each id followed by a comma, then by the end of its side; those of
+    ``b`` begin at ``b_first``.
+    """
+    n_a, n_b = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+    order = np.empty(len(a) + len(b), np.int64)
+    a_codes, b_codes = 2 * a, 2 * b + b_first
+    a_codes[a_cuts - 1] += 1
+    b_codes[b_cuts - 1] += 1
+    order[np.arange(len(a)) + np.repeat(b_cuts - n_b, n_a)] = a_codes
+    order[np.arange(len(b)) + np.repeat(a_cuts, n_b)] = b_codes
+    return "".join(map(names.__getitem__, order.tolist()))[:-1]
+
+
 def link_counts(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray,
                 small: int = SMALL_GROUP) -> tuple[np.ndarray, np.ndarray]:
     """Distinct linked pairs (``a << 32 | b``) and how often each is linked.
@@ -118,15 +148,68 @@ def link_counts(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.nda
     return keys, np.bincount(place, np.concatenate(times), len(keys)).astype(np.int64)
 
 
+class WordTokens:
+    """Tokens of whole texts on both sides, with each distinct word encoded once.
+
+    A word goes on to the next space after something else than white space. No token
+    of either side reaches over such a place.
+    """
+
+    def __init__(self, a_path: str, b_path: str):
+        self._sides = ByteTokens(a_path), PieceTokens(b_path)
+        self.names: list[str] = []
+        for side, end in zip(self._sides, "|;"):
+            self.b_first = len(self.names)
+            self.names += [f"{i}{mark}" for i in range(max(side.bytes) + 1) for mark in (",", end)]
+        self._sizes = [np.array([len(side.bytes.get(i, b"")) for i in range(max(side.bytes) + 1)])
+                       for side in self._sides]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._chars = 0
+        self._whole = np.zeros(0, bool)
+        self._ids = [np.zeros(0, np.int64)] * 2
+        self._ends = [np.zeros(1, np.int64)] * 2
+
+    def _learn(self, words: list[str]) -> None:
+        data, whole = [f" {w}".encode("utf-8", "replace") for w in words], np.ones(len(words), bool)
+        for k, side in enumerate(self._sides):
+            found = side.encode(words)
+            whole &= [b"".join(map(side.bytes.__getitem__, x)) == d for x, d in zip(found, data)]
+            self._ids[k] = np.append(self._ids[k], np.fromiter(chain.from_iterable(found), np.int64))
+            ends = self._ends[k][-1] + np.cumsum([len(x) for x in found])
+            self._ends[k] = np.concatenate([self._ends[k], ends])
+        self._whole = np.concatenate([self._whole, whole])
+        self._places.update(zip(words, range(len(self._places), len(self._places) + len(words))))
+        self._chars += sum(map(len, words))
+
+    def encode(self, texts: list[str]) -> Iterator[list[tuple[np.ndarray, np.ndarray]] | None]:
+        """Ids and their ends in bytes, per side; none if a side doesn't give the text back."""
+        split = [[w[1:] for w in _WORD_END.split(f" {t}")] if _WIDE_GAP.search(f" {t}") else t.split(" ")
+                 for t in texts]
+        if len(self._places) > CACHED_WORDS or self._chars > 20 * CACHED_WORDS:
+            self._forget()
+        if new := list(set().union(*split).difference(self._places)):
+            self._learn(new)
+        for text, words in zip(texts, split):
+            at = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
+            if not text or not self._whole[at].all():
+                yield None
+                continue
+            sides = []
+            for ids, ends, sizes in zip(self._ids, self._ends, self._sizes):
+                first, count = ends[at], ends[at + 1] - ends[at]
+                jumps = np.repeat(first - (np.cumsum(count) - count), count)
+                found = ids[jumps + np.arange(len(jumps))]
+                sides.append((found, np.cumsum(sizes[found])))
+            yield sides
+
+
 @lru_cache(maxsize=1)
-def _tokenizers(a_path: str, b_path: str) -> tuple:
-    """Both tokenizers, their tokens' bytes, byte counts and ids as text; one set per worker."""
-    out = []
-    for tokens in (ByteTokens(a_path), PieceTokens(b_path)):
-        ids = range(max(tokens.bytes) + 1)
-        held = [tokens.bytes.get(i, b"") for i in ids]
-        out.append((tokens.encode, held, np.array([len(x) for x in held]), [str(i) for i in ids]))
-    return tuple(out)
+def _word_tokens(a_path: str, b_path: str) -> WordTokens:
+    """One encoder for all tasks of a worker, so words learnt once stay known."""
+    return WordTokens(a_path, b_path)
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -139,31 +222,22 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """
     names = [c.split()[0] for c in _ALIGNED.split(", ")]
 
-    def align(text: str, a: list[int], b: list[int], tables: tuple) -> tuple:
-        (_, a_bytes, a_sizes, a_names), (_, b_bytes, b_sizes, b_names) = tables
-        data = b" " + text.encode("utf-8", "replace")
-        if not text or any(b"".join(map(held.__getitem__, ids)) != data
-                           for held, ids in ((a_bytes, a), (b_bytes, b))):
+    def align(sides: list | None, tokens: WordTokens) -> tuple:
+        if sides is None:
             return 0, 0, 0, 0, "", [], [], []
-        a_ids, b_ids = np.array(a), np.array(b)
-        a_cuts, b_cuts = (np.array(x) + 1 for x in common_values(
-            np.cumsum(a_sizes[a_ids]).tolist(), np.cumsum(b_sizes[b_ids]).tolist()))
-        a_text, b_text = [a_names[i] for i in a], [b_names[i] for i in b]
-        groups, i, j = [], 0, 0
-        for k, m in zip(a_cuts.tolist(), b_cuts.tolist()):
-            groups.append(f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}")
-            i, j = k, m
-        pairs, times = link_counts(a_ids, b_ids, a_cuts, b_cuts)
-        return (len(a), len(b), len(groups), int(times.sum()), ";".join(groups),
+        (a, a_ends), (b, b_ends) = sides
+        cuts = [np.array(x) + 1 for x in common_values(a_ends.tolist(), b_ends.tolist())]
+        pairs, times = link_counts(a, b, *cuts)
+        return (len(a), len(b), len(cuts[0]), int(times.sum()),
+                group_text(a, b, *cuts, tokens.names, tokens.b_first),
                 pairs >> 32, pairs & 0xFFFFFFFF, times)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = _tokenizers(a_path, b_path)
+        tokens = _word_tokens(a_path, b_path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                texts = list(part["text"])
-                rows = [align(*x, tables) for x in zip(texts, *(t[0](texts) for t in tables))]
+                rows = [align(sides, tokens) for sides in tokens.encode(list(part["text"]))]
                 out = pd.DataFrame(rows, columns=names[1:])
                 out.insert(0, "doc_id", part["doc_id"].astype("Int64").array)
                 yield out
