@@ -23,11 +23,11 @@ from pregao.plans import prices
 from pregao.schemas import (
     BARS, DIVIDEND_AMOUNTS, DIVIDEND_YIELDS, FUNDAMENTALS, INCOME_STATEMENTS, QUOTES,
     REFRESH_STAMP, REJECTS)
-from pregao.session import materialize, scratch_path
+from pregao.session import materialize, scratch_path, stored
 from pregao.sources import company_data, quotes, screener
 from pregao.sources.csv_stage import export_csv, load_csv_folder
 from pregao.sources.store import TableStore
-from pregao.sources.tables import read_table
+from pregao.sources.tables import read_table, table_path
 
 CURRENT_YEAR = 2024
 DIVIDEND_TABLES = {"yield": ("dividend_yields", DIVIDEND_YIELDS),
@@ -81,17 +81,16 @@ def load_prices(store: TableStore, payloads: DataFrame, day: dt.date = prices.BA
     latest bars (batch bars at each ticker's greatest ts), refreshes the
     stored history from the batch (``scope`` as in ``refresh_history``) and
     publishes the rejected payloads. A run without a usable payload changes
-    nothing but the rejects. The stored history must exist
-    (``prices.seed_history``). Returns the load audit.
+    nothing but the rejects. Payloads are parsed once, for all four tables. The stored
+    history must exist (``prices.seed_history`` or ``link_history``). Returns the load audit.
     """
-    batch_payloads = quotes.fetched_on(payloads, day)
-    store.replace("quote_rejects", quotes.quote_rejects(batch_payloads))
-    bars = prices.batch_bars(payloads, day).cache()
+    batch = stored(quotes.quote_elements(quotes.fetched_on(payloads, day)).drop("body"), "payloads")
+    store.replace("quote_rejects", quotes.quote_rejects(batch))
+    bars = quotes.parse_quote_bars(batch)
     prices.apply_batch(store, prices.one_bar_per_day(bars), scope)
     _replace_if_filled(store, "quotes",
-                       quotes.parse_quote_headers(batch_payloads).drop("payload_id"))
+                       quotes.parse_quote_headers(batch).drop("payload_id"))
     _replace_if_filled(store, "latest_bars", prices.latest_of_bars(bars))
-    bars.unpersist()
     return _audit(store, {"bars": BARS, "quotes": QUOTES, "latest_bars": BARS})
 
 
@@ -157,7 +156,8 @@ def seeded_store(spark: SparkSession, root: str, store_root: str | None = None)
     """The store with a price history: its own, or at first the bars under ``root``."""
     store = open_store(spark, store_root)
     if not store.exists(prices.HISTORY):
-        prices.seed_history(store, read_table(spark, root, "price_bars"))
+        read_table(spark, root, "price_bars")  # refuses a table without the bar columns
+        prices.link_history(store, table_path(root, "price_bars"))
     return store
 
 

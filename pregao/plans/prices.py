@@ -20,7 +20,7 @@ from pregao.functions.expressions import day_of
 from pregao.operators.bars import BAR_COLUMNS, rows_at_latest_ts
 from pregao.schemas import BARS, QUOTE_FIELDS
 from pregao.sources.quotes import fetched_on, parse_quote_bars, parse_quote_headers
-from pregao.sources.store import TableStore
+from pregao.sources.store import LINKED, TableStore
 
 BATCH_DAY = dt.date(2024, 12, 30)
 HISTORY = "bars"
@@ -61,7 +61,8 @@ def refresh_history(history: DataFrame, batch: DataFrame, scope: str = "ticker",
     earliest day; ``scope="ticker"`` removes, for each batch ticker, its rows
     on or after its own earliest batch day, or, with ``spans`` (ticker, first_day,
     until), those inside a span of its ticker. Rows with a NULL ts always stay;
-    an empty batch changes nothing.
+    an empty batch changes nothing. Tickers meet by month, so a ticker with most of
+    the rows is spread over its months.
     """
     hist = history.select(*BAR_COLUMNS)
     new = batch.select(*BAR_COLUMNS)
@@ -69,16 +70,19 @@ def refresh_history(history: DataFrame, batch: DataFrame, scope: str = "ticker",
     if scope == "global":
         cutoff = new.select(F.min(day_of("ts"))).scalar()
         kept = hist.filter(F.col("ts").isNull() | cutoff.isNull() | (day < cutoff))
-    elif spans is not None:
-        inside = ((hist["ticker"] == spans["ticker"]) & (day >= spans["first_day"])
-                  & (spans["until"].isNull() | (day < spans["until"])))
-        kept = hist.join(spans, inside, "left_anti")
     elif scope == "ticker":
-        cutoffs = new.groupBy("ticker").agg(F.min(day_of("ts")).alias("_cutoff"))
-        kept = (hist.join(cutoffs, "ticker", "left")
-                .filter(F.col("_cutoff").isNull() | F.col("ts").isNull()
-                        | (day < F.col("_cutoff")))
-                .select(*BAR_COLUMNS))
+        if spans is None:
+            spans = new.groupBy("ticker").agg(day_of(F.min("ts")).alias("first_day"),
+                                              F.lit(None).cast("date").alias("until"))
+        last = F.coalesce("until", hist.select(day_of(F.max("ts"))).scalar())
+        months = F.sequence(F.trunc("first_day", "month"),
+                            F.trunc(F.greatest("first_day", last), "month"),
+                            F.expr("INTERVAL 1 MONTH"))
+        by_month = spans.select("ticker", "first_day", "until", F.explode(months).alias("_month"))
+        kept = hist.join(by_month, (hist["ticker"] == by_month["ticker"])
+                         & (F.trunc(day, "month") == by_month["_month"])
+                         & (day >= by_month["first_day"])
+                         & (by_month["until"].isNull() | (day < by_month["until"])), "left_anti")
     else:
         raise ValueError(f"unknown refresh scope {scope!r}")
     return kept.unionByName(new)
@@ -105,6 +109,11 @@ def seed_history(store: TableStore, bars: DataFrame) -> int:
                                     .withColumn(MONTH, month_of()), MONTH)
 
 
+def link_history(store: TableStore, path: str) -> int:
+    """Publish the bars stored at ``path`` as the history; refreshes copy what they change."""
+    return store.link(HISTORY, path)
+
+
 def read_history(store: TableStore) -> DataFrame:
     return store.read(HISTORY, BARS)
 
@@ -115,7 +124,8 @@ def apply_batch(store: TableStore, batch: DataFrame, scope: str = "ticker",
 
     The batch's first and last day are brought to the Spark driver to choose the
     month folders; rows of those months are read, refreshed and staged as a
-    new version. Months the refresh leaves empty drop out of the manifest.
+    new version. Months the refresh leaves empty drop out of the manifest. Of a
+    linked history, only the rows from the first such month on are copied.
     Returns the new version, or None for an empty batch.
     """
     batch = batch.select(*BAR_COLUMNS).cache()
@@ -126,9 +136,12 @@ def apply_batch(store: TableStore, batch: DataFrame, scope: str = "ticker",
     months = _months_between(span["lo"], span["hi"])
     affected = sorted({p for p in store.partitions(HISTORY) if p[:1].isdigit() and p >= months[0]}
                       | set(months))
-    rows = store.read(HISTORY, BARS, parts=affected)
+    first = F.lit(f"{months[0]}-01").cast("timestamp_ntz")
+    rows = store.read(HISTORY, BARS, parts=affected).unionByName(
+        store.read(HISTORY, BARS, parts=[LINKED]).where(F.col("ts") >= first))
     refreshed = refresh_history(rows, batch, scope, spans).withColumn(MONTH, month_of())
-    version = store.replace_partitions(HISTORY, refreshed, MONTH, affected)
+    version = store.replace_partitions(HISTORY, refreshed, MONTH, affected,
+                                       linked_until=("ts", f"{months[0]}-01"))
     batch.unpersist()
     return version
 

@@ -68,12 +68,19 @@ def quote_elements(payloads: DataFrame) -> DataFrame:
     return bars.withColumn("has_bar", F.coalesce(F.exists("_bars", _usable_bar), F.lit(False)))
 
 
+def _parsed(payloads: DataFrame) -> DataFrame:
+    """``quote_elements`` of raw payloads; payloads parsed before stay as they are."""
+    return payloads if "_first" in payloads.columns else quote_elements(payloads)
+
+
 def parse_quote_bars(payloads: DataFrame) -> DataFrame:
     """payload_id, position, run_id, fetched_at, ticker, ts and six values per usable bar.
 
+    Payloads are raw, or the rows of ``quote_elements``, which a load parses once.
+
     Bars whose six values are all NULL are dropped; ticker is the requested one.
     """
-    el = quote_elements(payloads)
+    el = _parsed(payloads)
     exploded = el.select("payload_id", "run_id", "fetched_at", "ticker",
                          F.posexplode("_bars").alias("_pos", "_bar"))
     bars = exploded.filter(_usable_bar(F.col("_bar"))).select(
@@ -90,7 +97,7 @@ def parse_quote_bars(payloads: DataFrame) -> DataFrame:
 def parse_quote_headers(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """payload_id and the 27 header fields of each payload with a usable bar
     (plus the payload columns named in ``keep``)."""
-    el = quote_elements(payloads).filter(F.col("has_bar"))
+    el = _parsed(payloads).filter(F.col("has_bar"))
     first = F.col("_first")
     cols = []
     for key, name, dtype in QUOTE_FIELDS:
@@ -101,7 +108,7 @@ def parse_quote_headers(payloads: DataFrame, keep: tuple[str, ...] = ()) -> Data
 
 def quote_rejects(payloads: DataFrame) -> DataFrame:
     """payload_id, run_id, ticker, http_status, reason for payloads without a usable bar."""
-    el = quote_elements(payloads)
+    el = _parsed(payloads)
     reason = (F.when(~F.coalesce(F.col("_is_object"), F.lit(False)), F.lit("bad_body"))
               .when(F.coalesce(F.col("_results"), F.lit(0)) <= 0, F.lit("no_results"))
               .when(~F.col("has_bar"), F.lit("no_bars")))

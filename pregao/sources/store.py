@@ -15,6 +15,10 @@ refresh leaves empty are simply not listed by the new manifest, and staged
 or superseded folders are never deleted by a write, so a failure at any
 point leaves the previous version readable.
 
+A table can also start from files stored elsewhere (``link``), without a copy.
+The manifest then names their folder and, once later rows have been rewritten,
+the value from which on its rows no longer count.
+
 Everything goes through the DataFrame reader and writer; the store needs no
 file-system calls of its own and works on any Hadoop-compatible folder.
 """
@@ -24,6 +28,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +42,8 @@ _MANIFEST = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("written_at", T.StringType()),
     T.StructField("tag", T.LongType()),
+    T.StructField("column", T.StringType()),
+    T.StructField("until", T.StringType()),
 ])
 
 _WHOLE = ""
@@ -44,6 +52,15 @@ NULL_PART = "__null__"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Manifest key prefix of folders added by appends.
 _APPENDED = "appended-"
+# Manifest key of files that a table was started from.
+LINKED = "linked"
+
+
+class Entry(NamedTuple):
+    """A data folder; its rows count while ``column`` is NULL or below ``until``."""
+    path: str | None
+    column: str | None = None
+    until: str | None = None
 
 
 class TableStore:
@@ -63,8 +80,8 @@ class TableStore:
         never meets the leftovers of a failed one."""
         return f"{version:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _manifest(self, name: str) -> list[tuple[int, str, str, int | None]]:
-        """Entries of the newest committed manifest: (version, part, path, tag).
+    def _manifest(self, name: str) -> list[tuple[int, str, Entry, int | None]]:
+        """Rows of the newest committed manifest: (version, part, entry, tag).
 
         The reader's file listing names the committed manifest folders (a
         folder still being written only holds hidden temporary files); only
@@ -86,7 +103,8 @@ class TableStore:
         newest = max(folders)
         paths = [f"{log}/{folder}" for folder in sorted(folders[newest])]
         rows = self.spark.read.schema(_MANIFEST).json(paths).collect()
-        return [(r["version"], r["part"], r["path"], r["tag"]) for r in rows]
+        return [(r["version"], r["part"], Entry(r["path"], r["column"], r["until"]), r["tag"])
+                for r in rows]
 
     def version(self, name: str) -> int:
         entries = self._manifest(name)
@@ -100,29 +118,37 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.version(name) > 0
 
+    def _entries(self, name: str) -> dict[str, Entry]:
+        return {part: entry for _, part, entry, _ in self._manifest(name) if entry.path}
+
     def partitions(self, name: str) -> dict[str, str]:
-        return {part: path for _, part, path, _ in self._manifest(name)}
+        return {part: entry.path for part, entry in self._entries(name).items()}
 
     # -- reading -----------------------------------------------------------
     def read(self, name: str, schema: T.StructType,
              parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows of ``name`` (optionally only some partitions)."""
-        current = self.partitions(name)
+        current = self._entries(name)
         if parts is not None:
             wanted = set(parts)
-            current = {p: path for p, path in current.items() if p in wanted}
-        paths = [path for path in current.values() if path]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            current = {p: entry for p, entry in current.items() if p in wanted}
+        paths = [entry.path for entry in current.values() if entry.until is None]
+        found = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
+        for path, column, until in current.values():
+            if until is not None:
+                limit = F.lit(until).cast(schema[column].dataType)
+                found.append(self.spark.read.schema(schema).parquet(path)
+                             .where(F.col(column).isNull() | (F.col(column) < limit)))
+        return reduce(DataFrame.unionByName, found) if found else self.spark.createDataFrame([], schema)
 
     # -- writing -----------------------------------------------------------
-    def _commit(self, name: str, version: int, entries: dict[str, str],
+    def _commit(self, name: str, version: int, entries: dict[str, Entry],
                 tag: int | None = None) -> None:
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(version, part, path, stamp, tag) for part, path in sorted(entries.items())]
+        rows = [(version, part, path, stamp, tag, column, until)
+                for part, (path, column, until) in sorted(entries.items())]
         if not rows:
-            rows = [(version, _WHOLE, None, stamp, tag)]
+            rows = [(version, _WHOLE, None, stamp, tag, None, None)]
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
          .write.mode("errorifexists").json(f"{self._table(name)}/_log/{self._folder(version)}"))
 
@@ -131,7 +157,16 @@ class TableStore:
         version = self.version(name) + 1
         path = f"{self._table(name)}/data/{self._folder(version)}"
         df.write.mode("errorifexists").parquet(path)
-        self._commit(name, version, {_WHOLE: path}, tag)
+        self._commit(name, version, {_WHOLE: Entry(path)}, tag)
+        return version
+
+    def link(self, name: str, path: str) -> int:
+        """Publish the Parquet files at ``path`` as the table, without copying them.
+
+        They are read in place, so they must stay there unchanged.
+        """
+        version = self.version(name) + 1
+        self._commit(name, version, {LINKED: Entry(path)})
         return version
 
     def replace_set(self, name: str, members: dict[str, DataFrame]) -> int:
@@ -144,7 +179,7 @@ class TableStore:
         base = f"{self._table(name)}/data/{self._folder(version)}"
         for member, df in members.items():
             df.write.mode("errorifexists").parquet(f"{base}/{member}")
-        self._commit(name, version, {member: f"{base}/{member}" for member in members})
+        self._commit(name, version, {member: Entry(f"{base}/{member}") for member in members})
         return version
 
     def ensure(self, name: str, schema: T.StructType) -> int:
@@ -159,32 +194,38 @@ class TableStore:
         version = self.version(name) + 1
         path = f"{self._table(name)}/data/{self._folder(version)}"
         df.write.mode("errorifexists").parquet(path)
-        entries = {p: folder for p, folder in self.partitions(name).items() if folder}
-        entries[f"{_APPENDED}{version:08d}"] = path
+        entries = self._entries(name)
+        entries[f"{_APPENDED}{version:08d}"] = Entry(path)
         self._commit(name, version, entries, tag)
         return version
 
     def replace_partitions(self, name: str, df: DataFrame, part_col: str,
-                           affected: Sequence[str], tag: int | None = None) -> int:
+                           affected: Sequence[str], tag: int | None = None,
+                           linked_until: tuple[str, str] | None = None) -> int:
         """Rewrite the partitions listed in ``affected`` with the rows of ``df``.
 
         ``df`` must hold the complete new content of those partitions (and
         nothing else). Affected partitions without rows in ``df`` disappear
-        from the table; all other partitions keep their current folders.
+        from the table; all other partitions keep their current folders. Of linked
+        files, rows from ``linked_until`` (column, value) on are replaced as well.
         """
         version = self.version(name) + 1
-        current = {p: path for p, path in self.partitions(name).items() if path}
+        current = self._entries(name)
         base = f"{self._table(name)}/data/{self._folder(version)}"
         # Rows meet by partition before the write, so the number of files follows the
         # data's size; a large partition still splits over several tasks.
         staged = df.withColumn(part_col, F.col(part_col).cast("string")).hint(
             "rebalance", part_col)
         staged.write.mode("errorifexists").partitionBy(part_col).parquet(base)
-        entries = {p: path for p, path in current.items() if p not in set(affected)}
+        entries = {p: entry for p, entry in current.items() if p not in set(affected)}
+        if linked_until and LINKED in entries:
+            path, _, before = entries[LINKED]
+            column, until = linked_until
+            entries[LINKED] = Entry(path, column, min(until, before or until))
         for folder in self._written_partitions(base, staged.schema, part_col):
             value = unquote(folder)
             key = NULL_PART if folder == _NULL_FOLDER else value
-            entries[key] = f"{base}/{part_col}={folder}"
+            entries[key] = Entry(f"{base}/{part_col}={folder}")
         self._commit(name, version, entries, tag)
         return version
 

@@ -27,6 +27,7 @@ from pregao.functions.expressions import bar_order, day_of
 from pregao.operators.runs import is_error_line
 from pregao.plans import prices
 from pregao.schemas import BAR_VALUES, BARS, QUOTE_PAYLOADS, RUN_LOGS
+from pregao.session import stored
 from pregao.sources import quotes
 from pregao.sources.store import TableStore
 
@@ -35,6 +36,7 @@ DAILY_CLOSES = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("ts", T.TimestampNTZType()), T.StructField("close", T.DoubleType()),
     T.StructField("bars", T.LongType())])
+_CHECKPOINT = T.StructType([T.StructField("id", T.StringType())])
 RUN_STATUS = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("line_count", T.LongType()),
     T.StructField("error_lines", T.LongType()), T.StructField("failed", T.BooleanType()),
@@ -66,10 +68,39 @@ def _once_per_batch(store: TableStore, table: str,
     return run
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool,
-           name: str) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-              .queryName(name))
+def _append_once(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Add ``rows`` to ``table``, unless this batch has added its rows before."""
+    done = store.tag(table)
+    if done is None or done < batch_id:
+        store.append(table, rows, tag=batch_id)
+
+
+def _bound(store: TableStore, name: str, checkpoint: str,
+           merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``merge``, refused for a store that another checkpoint has filled.
+
+    Batch numbers belong to a checkpoint: those of another one would pass for known
+    batches and lose their rows. The store keeps the identity of its checkpoint.
+    """
+    checked = []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not checked:
+            own = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+            known = store.read(f"{name}_checkpoint", _CHECKPOINT).first()
+            if known is None:
+                store.replace(f"{name}_checkpoint", store.spark.createDataFrame([(own,)], _CHECKPOINT))
+            elif known["id"] != own:
+                raise ValueError(f"{name} was filled from another checkpoint than {checkpoint}")
+            checked.append(own)
+        merge(batch, batch_id)
+    return run
+
+
+def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str,
+           store: TableStore) -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(_bound(store, name, checkpoint, fn))
+              .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
@@ -91,7 +122,7 @@ def stream_latest_bars(bars: DataFrame, store: TableStore, checkpoint: str,
                        table: str = "latest_bars", available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` holding each ticker's latest bar while bars stream in."""
     fn = _once_per_batch(store, table, lambda b, i: merge_latest_bars(store, table, b, i))
-    return _start(bars, fn, checkpoint, available_now, "latest_bars")
+    return _start(bars, fn, checkpoint, available_now, table, store)
 
 
 # --- one close per ticker and day -----------------------------------------
@@ -121,7 +152,7 @@ def stream_daily_closes(bars: DataFrame, store: TableStore, checkpoint: str,
                         table: str = "daily_closes", available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` holding one close per ticker and day while bars stream in."""
     fn = _once_per_batch(store, table, lambda b, i: merge_daily_closes(store, table, b, i))
-    return _start(bars, fn, checkpoint, available_now, "daily_closes")
+    return _start(bars, fn, checkpoint, available_now, table, store)
 
 
 # --- run status from log lines --------------------------------------------
@@ -152,7 +183,7 @@ def stream_run_status(logs: DataFrame, store: TableStore, checkpoint: str,
     """
     unique = logs.dropDuplicates(["run_id", "line_no"])
     fn = _once_per_batch(store, table, lambda b, i: merge_run_status(store, table, b, i))
-    return _start(unique, fn, checkpoint, available_now, "run_status")
+    return _start(unique, fn, checkpoint, available_now, table, store)
 
 
 # --- continuous price load ------------------------------------------------
@@ -161,11 +192,13 @@ def merge_quote_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
     """Load one batch of quote payloads.
 
     Every merge is idempotent (latest wins by fetched time and payload id,
-    rejects are keyed by payload id, the history refresh is per ticker), so
-    a partly applied batch that is replayed gives the same tables.
+    rejects and applied payloads are added once per batch, the history refresh is
+    per ticker), so a partly applied batch that is replayed gives the same tables.
+    Payloads are parsed once, and what a batch writes does not grow with the
+    number of batches before it.
     """
-    batch = batch.cache()
-    bars = quotes.parse_quote_bars(batch).cache()
+    batch = stored(quotes.quote_elements(batch).drop("body"), "batch")
+    bars = quotes.parse_quote_bars(batch)
 
     # Latest bar per ticker: greatest ts, then latest fetched_at, then payload id.
     order = F.struct("ts", "fetched_at", "payload_id", "position")
@@ -192,24 +225,17 @@ def merge_quote_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
               .select("symbol", *[F.col(f"q.{n}").alias(n) for n in names]))
     store.replace("quotes", newest, tag=batch_id)
 
-    # Rejected payloads, keyed by payload id.
-    rejects = quotes.quote_rejects(batch)
-    if store.exists("quote_rejects"):
-        rejects = store.read("quote_rejects", rejects.schema).unionByName(rejects).dropDuplicates(
-            ["payload_id"])
-    store.replace("quote_rejects", rejects, tag=batch_id)
+    _append_once(store, "quote_rejects", quotes.quote_rejects(batch), batch_id)
 
     # Per-ticker refresh of the stored history, in the order of fetching.
-    owned, spans = _owned_days(store, bars)
+    owned, spans = _owned_days(store, bars, batch_id)
     if store.exists(prices.HISTORY):
         prices.apply_batch(store, prices.one_bar_per_day(owned), scope="ticker", spans=spans)
     else:
         prices.seed_history(store, prices.one_bar_per_day(owned))
-    bars.unpersist()
-    batch.unpersist()
 
 
-def _owned_days(store: TableStore, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _owned_days(store: TableStore, bars: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """The bars that stand after all payloads seen so far, and the days they replace.
 
     A payload owns the days from its first bar up to the first bar of any payload
@@ -218,12 +244,11 @@ def _owned_days(store: TableStore, bars: DataFrame) -> tuple[DataFrame, DataFram
     """
     key = ["ticker", "fetched_at", "payload_id"]
     seen = bars.groupBy(*key).agg(F.min(day_of("ts")).alias("first_day"))
-    if store.exists("applied_payloads"):
-        seen = store.read("applied_payloads", seen.schema).unionByName(seen).dropDuplicates(key)
-    store.replace("applied_payloads", seen)
+    _append_once(store, "applied_payloads", seen, batch_id)
     later = (Window.partitionBy("ticker").orderBy(F.desc("fetched_at"), F.desc("payload_id"))
              .rowsBetween(Window.unboundedPreceding, -1))
     spans = (store.read("applied_payloads", seen.schema)
+             .join(bars.select("ticker").distinct(), "ticker", "left_semi").dropDuplicates(key)
              .withColumn("until", F.min("first_day").over(later))
              .join(bars.select(*key).distinct(), key, "left_semi"))
     owned = bars.join(spans, key).filter(
@@ -231,6 +256,10 @@ def _owned_days(store: TableStore, bars: DataFrame) -> tuple[DataFrame, DataFram
     return owned, spans.select("ticker", "first_day", "until")
 
 
+QUOTE_REJECTS = T.StructType([
+    T.StructField("payload_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("ticker", T.StringType()), T.StructField("http_status", T.IntegerType()),
+    T.StructField("reason", T.StringType())])
 _LATEST_WITH_ORDER = T.StructType(BARS.fields + [
     T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("payload_id", T.LongType()),
     T.StructField("position", T.LongType())])
@@ -240,7 +269,12 @@ def stream_quote_refresh(payloads: DataFrame, store: TableStore, checkpoint: str
                          available_now: bool = True) -> StreamingQuery:
     """Run the price load continuously over arriving quote payloads."""
     return _start(payloads, lambda b, i: merge_quote_batch(store, b, i), checkpoint,
-                  available_now, "quote_refresh")
+                  available_now, "quote_refresh", store)
+
+
+def reject_table(store: TableStore) -> DataFrame:
+    """Rejected payloads of ``stream_quote_refresh``, each once however often it arrived."""
+    return store.read("quote_rejects", QUOTE_REJECTS).dropDuplicates(["payload_id"])
 
 
 def latest_bar_table(store: TableStore) -> DataFrame:

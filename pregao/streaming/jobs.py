@@ -5,7 +5,8 @@ that has landed (``availableNow``), and returns the table it maintains. The
 store and the checkpoint live in a fresh folder under the session's shared
 checkpoint folder; a caller that keeps ``store_root`` and ``checkpoint``
 across calls resumes where the previous run stopped. The two belong together:
-batches are numbered by the checkpoint, and the store skips known numbers.
+batches are numbered by the checkpoint, and the store skips known numbers, so a
+store refuses any checkpoint but its own.
 """
 
 from __future__ import annotations

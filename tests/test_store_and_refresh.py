@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pregao.plans import loads, prices
-from pregao.schemas import BARS, FUNDAMENTALS, SCREENER_PAGES
+from pregao.schemas import BARS, FUNDAMENTALS, QUOTE_PAYLOADS, SCREENER_PAGES
 from pregao.sources.csv_stage import export_csv, load_csv_folder
 from pregao.sources.store import TableStore
 
@@ -134,3 +134,55 @@ def test_ensure_and_append(spark, store):
     store.append("t", spark.createDataFrame([_bar("B", "2024-03-02")], BARS))
     assert sorted(r["ticker"] for r in store.read("t", BARS).collect()) == ["A", "B"]
     assert store.version("t") == 3
+
+
+def _count_written(spark, store, table):
+    """Rows in the folders that the store itself has written for ``table``."""
+    own = [p for p in store.partitions(table).values() if p.startswith(store.root)]
+    return sum(spark.read.parquet(p).count() for p in own)
+
+
+@pytest.mark.parametrize("scope", ["global", "ticker"])
+def test_linked_history_copies_only_what_a_refresh_changes(spark, store, scope):
+    """A history read in place gives the rows of a copied one, and old months stay where they are."""
+    history = spark.createDataFrame(
+        [_bar(t, f"2024-{m:02d}-10") for t in "ABC" for m in range(1, 7)] * 2
+        + [("A", None, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)], BARS)
+    source = f"{tempfile.mkdtemp(prefix='pregao-bars-')}/bars"
+    history.write.parquet(source)
+    copied = TableStore(spark, tempfile.mkdtemp(prefix="pregao-store-"))
+    prices.seed_history(copied, history)
+    prices.link_history(store, source)
+    assert _rows(prices.read_history(store)) == _rows(history)
+    # The second batch starts before the first, so more of the linked rows move.
+    for first, later in (("2024-05-05", "2024-06-20"), ("2024-03-20", "2024-04-01"),
+                         ("2024-06-01", "2024-07-01")):
+        batch = spark.createDataFrame([_bar("A", first, 20.0), _bar("B", later, 21.0)], BARS)
+        for target in (store, copied):
+            prices.apply_batch(target, batch, scope)
+        assert _rows(prices.read_history(store)) == _rows(prices.read_history(copied))
+        if first == "2024-05-05":
+            assert _count_written(spark, store, prices.HISTORY) <= 14
+    assert store.partitions(prices.HISTORY)["linked"] == source
+
+
+def test_refresh_joins_the_history_by_ticker_and_month(spark):
+    history = spark.createDataFrame([_bar("A", "2024-03-01")], BARS)
+    batch = spark.createDataFrame([_bar("A", "2024-02-03", 5.0)], BARS)
+    plan = prices.refresh_history(history, batch)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftAnti" in line]
+    assert len(joins) == 1 and "_month" in joins[0]
+
+
+def test_a_load_parses_each_payload_once(spark, store, monkeypatch):
+    from pregao.sources import quotes
+    parses, parse = [], quotes.quote_elements
+    monkeypatch.setattr(quotes, "quote_elements", lambda p: parses.append(1) or parse(p))
+    prices.seed_history(store, spark.createDataFrame([], BARS))
+    stamp = dt.datetime(2024, 12, 30)
+    bar = {k: 1.0 for k in quotes.BAR_KEYS} | {"date": 1735300000}
+    sent = [(1, 1, "A", stamp, 200, json.dumps({"results": [{"symbol": "A", "historicalDataPrice": [bar]}]})),
+            (2, 1, "B", stamp, 200, "<html>")]
+    loads.load_prices(store, spark.createDataFrame(sent, QUOTE_PAYLOADS), stamp.date())
+    assert len(parses) == 1 and prices.read_history(store).count() == 1
+    assert store.read("quote_rejects", "payload_id long, reason string").collect() == [(2, "bad_body")]

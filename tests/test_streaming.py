@@ -4,14 +4,18 @@ batch boundaries or restarts."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pregao.operators.bars import daily_bars, rows_at_latest_ts
 from pregao.operators.runs import run_status
-from pregao.schemas import BARS, RUN_LOGS
+from pregao.schemas import BARS, QUOTE_PAYLOADS, RUN_LOGS
+from pregao.sources import quotes
 from pregao.sources.store import TableStore
 from pregao.streaming import incremental as inc
 
@@ -110,3 +114,29 @@ def test_run_status_stream_counts_repeated_lines_once(spark):
     got = store.read("run_status", inc.RUN_STATUS)
     cols = ["run_id", "line_count", "error_lines", "failed", "started_at", "ended_at"]
     assert _key_rows(got, cols) == _key_rows(run_status(df.distinct()), cols)
+
+
+def test_a_kept_store_refuses_another_checkpoint(spark):
+    store, _, work = _latest(spark, _bars(spark), 1, 1)
+    stream = inc.landing_stream(spark, os.path.join(work, "landing"), BARS)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        inc.stream_latest_bars(stream, store, os.path.join(work, "other")).awaitTermination()
+    inc.stream_latest_bars(stream, store, os.path.join(work, "ck")).awaitTermination()
+
+
+def test_each_quote_batch_writes_its_own_rows_alone(spark):
+    """Rejects and applied payloads are added per batch; a repeated batch or payload adds nothing."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pregao-stream-"))
+    bar = {k: 1.0 for k in quotes.BAR_KEYS} | {"date": 1735300000}
+    good = json.dumps({"results": [{"symbol": "A", "historicalDataPrice": [bar]}]})
+
+    def payloads(*ids):
+        return spark.createDataFrame([(i, 1, "A", dt.datetime(2024, 12, i), 200, body)
+                                      for i in ids for body in ([good, "<html>"][i % 2],)], QUOTE_PAYLOADS)
+    for number, ids in enumerate([(1, 2), (3, 4), (5, 6)]):
+        inc.merge_quote_batch(store, payloads(*ids), number)
+    inc.merge_quote_batch(store, payloads(5, 6), 2)
+    for table in ("quote_rejects", "applied_payloads"):
+        assert [spark.read.parquet(p).count() for p in store.partitions(table).values()] == [1, 1, 1]
+    inc.merge_quote_batch(store, payloads(1, 2), 3)
+    assert sorted(r["payload_id"] for r in inc.reject_table(store).collect()) == [1, 3, 5]
