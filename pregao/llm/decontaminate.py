@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.staging import let, stage
+from pregao.llm.staging import let, stage, text_key
 from pregao.sources.tables import read_table
 
 WINDOW = 10
@@ -86,8 +86,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Null-safe, since a row without a doc_id has its places under the null key.
     judged = (docs.select("doc_id", "text")
               .join(possible, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-              .select("doc_id", let(words_of(F.col("text")), verified).alias("v")))
-    return judged.select("doc_id", "v.n_words", "v.f.n_hit", F.col("v.f.items").alias("items"))
+              .select("doc_id", text_key().alias("text_key"),
+                      let(words_of(F.col("text")), verified).alias("v")))
+    return judged.select("doc_id", "v.n_words", "v.f.n_hit", F.col("v.f.items").alias("items"),
+                         "text_key")
 
 
 def run_contamination(spark: SparkSession, root: str) -> DataFrame:

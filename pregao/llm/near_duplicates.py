@@ -211,11 +211,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` for each row of ``docs``.
+    """``doc_id``, ``class_id``, ``n_links``, ``head`` and ``text_key`` for each row of ``docs``.
 
     Documents linked by a similarity of ``SIMILARITY`` or more, directly or over
     others, form a class, named by its smallest doc_id. ``n_links`` counts the
     other documents that a verified link (or an equal text) joins to this one.
+    ``head`` marks the row that stands for its class: of its smallest doc_id, one text.
     A text without words has no links and is a class of its own. Repeated rows
     are copies. Other columns are ignored.
     """
@@ -249,15 +250,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .join(linked, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
     members = stage(members, "members")
-    names = members.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    rank = F.struct(F.col("first_id").isNull().alias("last"), "first_id", "node")
+    names = members.groupBy("root").agg(F.min("first_id").alias("class_id"), F.min(rank).alias("head"))
     classes = stage(members.join(names, "root").select(
-        F.col("node").alias("id"), "class_id",
+        F.col("node").alias("id"), "class_id", "first_id", (F.col("head.node") == F.col("node")).alias("head"),
         (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links")), "classes")
     return labelled.join(classes, F.col("node") == F.col("id"), "left").select(
         "doc_id", F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
-        .alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"))
+        .alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.col("head") & F.col("doc_id").eqNullSafe(F.col("first_id")), F.lit(True))
+        .alias("head"), F.col("node").alias("text_key"))
 
 
 def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Join all stored documents on similarity."""
-    return similar_documents(read_table(spark, root, "documents"))
+    return similar_documents(read_table(spark, root, "documents")).select(
+        "doc_id", "class_id", "n_links")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.staging import let, stage
+from pregao.llm.staging import let, stage, text_key
 from pregao.sources.tables import read_table
 
 WINDOW = 8
@@ -69,14 +69,14 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         _repeated_words(words).cast("long").alias("n_repeat_words")))
     found = docs.select(
-        "doc_id", "source", by_words.alias("w"),
+        "doc_id", text_key().alias("text_key"), "source", by_words.alias("w"),
         (F.length(text) - F.length(F.regexp_replace(text, _SYMBOL, ""))).cast("long")
         .alias("n_symbols"),
         let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
         .alias("l"))
-    return found.select("doc_id", "source", "w.*", "n_symbols", "l.*")
+    return found.select("doc_id", "text_key", "source", "w.*", "n_symbols", "l.*")
 
 
 def _soft_values() -> dict[str, Column]:
@@ -132,7 +132,7 @@ def judge(docs: DataFrame) -> DataFrame:
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~rejected).alias("kept"),
-        "source", "symbols_rate", "lines_rate")
+        "source", "symbols_rate", "lines_rate", "text_key")
 
 
 def run_host_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -42,6 +42,11 @@ def find_secrets(text: str, rules: dict = RULES) -> list[dict]:
     return [span for _, _, span in sorted(found, key=lambda f: f[:2])]
 
 
+def blob_of(text: Column) -> Column:
+    """The address of a text: its SHA-256."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def rules_version(rules: dict) -> str:
     return hashlib.sha256(repr(sorted(rules.items())).encode()).hexdigest()[:16]
 
@@ -53,14 +58,14 @@ def open_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan(docs: DataFrame, ledger_path: str, rules: dict = RULES) -> DataFrame:
-    """``doc_id`` and ``spans`` for each row of ``docs``, scanning only unseen blobs.
+    """``doc_id``, ``spans`` and ``blob`` for each row of ``docs``, scanning only unseen blobs.
 
     A null text counts as empty. Repeated rows each get their blob's findings.
     Other columns are ignored. Findings of newly scanned blobs join the ledger.
     """
     spark, version = docs.sparkSession, rules_version(rules)
     text = F.coalesce(F.col("text"), F.lit(""))
-    blobs = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("blob"))
+    blobs = docs.select("doc_id", text.alias("text"), blob_of(F.col("text")).alias("blob"))
     paths = stage(blobs.select("doc_id", "blob"), "paths")
     seen = open_ledger(spark, ledger_path).where(F.col("rules") == version)
     unseen = stage(paths.groupBy("blob").agg(F.min("doc_id").alias("first_id"))
@@ -83,7 +88,7 @@ def scan(docs: DataFrame, ledger_path: str, rules: dict = RULES) -> DataFrame:
              .groupBy("blob").agg(F.first("spans").alias("spans")))
     return paths.join(known, "blob", "left").select(
         "doc_id", F.coalesce("spans", F.array().cast(known.schema["spans"].dataType))
-        .alias("spans"))
+        .alias("spans"), "blob")
 
 
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,11 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_key() -> Column:
+    """A hash of a row's text; with the doc_id, it tells apart rows that share an id or have none."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

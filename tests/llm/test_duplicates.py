@@ -99,7 +99,7 @@ def test_similarity_join_matches_all_pairs(docs):
         name = min((rows[i][0] for i in members if rows[i][0] is not None), default=None)
         for i in members:
             expected[rows[i][0], name if links[i] else rows[i][0], links[i]] += 1
-    assert Counter(tuple(r) for r in near_duplicates.similar_documents(docs).collect()) == expected
+    assert Counter(tuple(r)[:3] for r in near_duplicates.similar_documents(docs).collect()) == expected
 
 
 def test_large_groups_and_chains_stay_one_class(spark):
@@ -127,7 +127,7 @@ def test_independent_edits_of_one_text_are_one_class(spark, monkeypatch, part_te
     links, groups = brute_links(list(enumerate(texts)))
     assert len(groups) == 1 and links[0] == 300
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {tuple(r) for r in near_duplicates.similar_documents(docs).collect()}
+    got = {tuple(r)[:3] for r in near_duplicates.similar_documents(docs).collect()}
     assert got == {(i, 0, links[i]) for i in range(301)}
 
 
