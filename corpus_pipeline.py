@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.llm import decontaminate, near_duplicates, packing, quality, secrets
-from pregao.llm.staging import stage
+from pregao.llm.staging import stage, text_key
 from pregao.session import scratch_path
 from pregao.sources.tables import read_table
 
@@ -21,9 +21,10 @@ MASK = "[secret]"
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among those of ``chosen`` (null counts as an id)."""
-    chosen = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"]), "left_semi")
+    """Rows of ``docs`` that ``chosen`` holds, by doc_id (null counts as one) and text."""
+    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key"))
+    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"])
+                     & (text_key() == chosen["chosen_key"]), "left_semi")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,9 +34,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
-    grouped = near_duplicates.similar_documents(docs)
-    first = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return _only(docs, grouped.where(first)).dropDuplicates(["doc_id", "text"])
+    heads = near_duplicates.similar_documents(docs).where("head")
+    return _only(docs, heads).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace every secret by a mask; all documents stay."""
     found = secrets.scan(docs, scratch_path(spark, "ledger")).where(F.size("spans") > 0)
-    found = found.select(F.col("doc_id").alias("secret_id"), F.col("spans").alias("secret_spans"))
-    found = found.dropDuplicates(["secret_id", "secret_spans"])
+    found = found.select(F.col("doc_id").alias("secret_id"), F.col("spans").alias("secret_spans"),
+                         F.col("blob").alias("secret_blob")).dropDuplicates(["secret_id", "secret_blob"])
     text = docs["text"]
 
     def cut(done: Column, span: Column) -> Column:
@@ -62,7 +62,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
     masked = F.aggregate(found["secret_spans"], begin, cut, lambda done: F.concat(
         done["text"], F.substring(text, done["end"] + 1, F.length(text))))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["secret_id"]), "left")
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["secret_id"])
+                       & (secrets.blob_of(text) == found["secret_blob"]), "left")
     out = joined.select([F.coalesce(masked, text).alias("text") if c == "text" else docs[c]
                          for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in out.columns else out
