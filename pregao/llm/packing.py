@@ -2,11 +2,12 @@
 
 A document longer than the longest window gives full windows; what is left of
 it, and every shorter document, is routed to the tier of the smallest context
-size that holds it. Windows are packed from the long tiers first, and the gap
-that stays is filled from the shorter tiers: by the longest document that fits,
-at last by the start of the shortest one, whose rest goes back to its tier. So
-every window is full. The few tokens left at the end of a task become
-sequences of the power-of-two sizes below. Sequences are dealt to step groups
+size that holds it. Each tier is packed into windows of its own size, long tiers
+first. A window starts with a document of its tier, and the gap that stays is
+filled from that tier and the shorter ones: by the longest document that fits, at
+last by the start of the shortest one, whose rest goes back to its tier. So every
+window is full. The few tokens left at the end of a task become sequences of the
+power-of-two sizes below. Sequences are dealt to step groups
 of one length and ``STEP_TOKENS`` tokens, so all training steps cost the same.
 
 Packing is local to a task: no shuffle, and nothing grows with the corpus.
@@ -115,12 +116,18 @@ class Packer:
 
     def __init__(self) -> None:
         self._tiers: dict[int, list[tuple]] = {size: [] for size in TIERS}
-        self._waiting = self._order = self._sequence = 0
+        self._held = dict.fromkeys(TIERS, 0)
+        self._order = self._sequence = 0
         self._groups: dict[int, int] = {}
 
     def _route(self, piece: tuple) -> None:
-        insort(self._tiers[next(size for size in TIERS if piece[0] <= size)], piece)
-        self._waiting += piece[0]
+        size = next(size for size in TIERS if piece[0] <= size)
+        insort(self._tiers[size], piece)
+        self._held[size] += piece[0]
+
+    def _waiting(self, window: int = WINDOW) -> int:
+        """Tokens in the tiers up to that of ``window``."""
+        return sum(self._held[size] for size in TIERS if size <= window)
 
     def _take(self, gap: int) -> tuple:
         """The longest piece that fits, else the start of the shortest one."""
@@ -128,11 +135,11 @@ class Packer:
             tier = self._tiers[size]
             if tier and tier[0][0] <= gap:
                 piece = tier.pop(bisect_right(tier, (gap, float("inf"))) - 1)
-                self._waiting -= piece[0]
+                self._held[size] -= piece[0]
                 return piece
-        tier = next(self._tiers[size] for size in TIERS if self._tiers[size])
-        length, order, start, doc = tier.pop(0)
-        self._waiting -= length
+        size = next(size for size in TIERS if self._tiers[size])
+        length, order, start, doc = self._tiers[size].pop(0)
+        self._held[size] -= length
         self._route((length - gap, order, start + gap, doc))
         return gap, order, start, doc
 
@@ -162,12 +169,13 @@ class Packer:
             self._route((len(ids) - whole, self._order, whole, (doc_id, ids)))
 
     def full(self) -> Iterator[tuple]:
-        while self._waiting >= WINDOW:
-            yield from self._fill(WINDOW)
+        for window in reversed(TIERS):
+            while self._tiers[window] and self._waiting(window) >= window:
+                yield from self._fill(window)
 
     def rest(self) -> Iterator[tuple]:
-        while self._waiting:
-            yield from self._fill(1 << (self._waiting.bit_length() - 1))
+        while waiting := self._waiting():
+            yield from self._fill(1 << (waiting.bit_length() - 1))
 
 
 @lru_cache(maxsize=1)
