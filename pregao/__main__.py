@@ -15,8 +15,9 @@ import datetime as dt
 import inspect
 
 from pregao.plans import (
-    backtest, close_series, dashboard, dividend_history, dividends, feed_checks, fundamentals,
-    history, loads, operations, overview, price_changes, risk, valuation)
+    backtest, close_series, dashboard, dividend_history, dividends, feed_checks, forecast,
+    fundamentals, fundamentals_history, history, loads, operations, overview, peers, price_changes,
+    risk, sectors, valuation)
 from pregao.session import build_session
 from pregao.streaming import jobs
 
@@ -81,6 +82,11 @@ JOBS = {
     "snapshot_changes": feed_checks.run_snapshot_changes,
     "risk_profile": risk.run_risk_profile,
     "barsi_backtest": risk.run_barsi_backtest,
+    "closest_movers": peers.run_closest_movers,
+    "dividend_forecast": forecast.run_dividend_forecast,
+    "fundamentals_history": fundamentals_history.run_fundamentals_history,
+    "refetch_list": operations.run_refetch_list,
+    "sector_indices": sectors.run_sector_indices,
     "stream_latest_bars": jobs.run_stream_latest_bars,
     "stream_daily_closes": jobs.run_stream_daily_closes,
     "stream_run_status": jobs.run_stream_run_status,

@@ -19,7 +19,8 @@ BUY_YEARS = range(2019, 2024)
 TARGET_PCT = 6.0
 
 
-def _until(bars: DataFrame, last_day: dt.date) -> DataFrame:
+def until(bars: DataFrame, last_day: dt.date) -> DataFrame:
+    """Keep bars up to the end of ``last_day``."""
     return bars.where(F.col("ts") < ntz_literal(last_day + dt.timedelta(days=1)))
 
 
@@ -29,7 +30,7 @@ def risk_profile(bars: DataFrame, index: str = INDEX_TICKER, first_day: dt.date
 
     Beta pairs each return with the index's return between the same two days.
     """
-    daily = daily_closes(_until(since(bars, first_day), last_day)).where("close > 0")
+    daily = daily_closes(until(since(bars, first_day), last_day)).where("close > 0")
     by_day = Window.partitionBy("ticker").orderBy("day")
     steps = daily.select("ticker", "day", "close", F.lag("day").over(by_day).alias("day_before"),
                          F.lag("close").over(by_day).alias("close_before"),
@@ -58,7 +59,7 @@ def barsi_backtest(bars: DataFrame, amounts: DataFrame, buy_years: range = BUY_Y
     A ticker's ceiling for a year uses only dividends stored up to that year.
     """
     year = F.year("ts").cast("long")
-    period = _until(since(bars, dt.date(buy_years[0], 1, 1)), dt.date(buy_years[-1] + 1, 12, 31))
+    period = until(since(bars, dt.date(buy_years[0], 1, 1)), dt.date(buy_years[-1] + 1, 12, 31))
     closes = (period.groupBy("ticker", year.alias("buy_year"))
               .agg(F.max(F.struct("ts", "close")).getField("close").alias("close")).where("close > 0"))
     following = Window.partitionBy("ticker").orderBy("buy_year")
