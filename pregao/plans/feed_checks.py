@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pregao.functions.expressions import day_of
 from pregao.operators.bars import latest_close_per_ticker
-from pregao.plans.loads import run_load_fundamentals
+from pregao.session import stored
 from pregao.sources.quotes import parse_quote_headers
+from pregao.sources.screener import newest_snapshot, screener_elements
 from pregao.sources.tables import read_table
 
 YIELD_TOLERANCE = 0.5
@@ -98,5 +99,6 @@ def run_quote_vs_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Compare the stored snapshot under ``root`` with the newest screener run."""
+    elements = stored(screener_elements(read_table(spark, root, "screener_pages")), "elements")
     return snapshot_changes(read_table(spark, root, "company_metrics"),
-                            run_load_fundamentals(spark, root))
+                            stored(newest_snapshot(elements), "snapshot"))
