@@ -1,21 +1,26 @@
 """Similarity join of documents on five-word shingles: a MinHash LSH forest.
 
-Each distinct text gets one label per tree: its min-hashes in 12-bit steps,
-first step first. Texts whose labels agree up to ``prefix_depth`` in some tree
-share a bucket there; pairs at the threshold do so with the target recall. All
-texts of a bucket are compared with each other, on their whole shingle sets. A
-large bucket is dealt into parts, and each two parts meet in a group of their own,
-so no task holds more than two parts. Groups return one row per text, not per
-pair: the links it has there, and a text of its class.
+Each distinct text gets one label per tree: its min-hashes in 12-bit steps, first
+step first, so that a tree is a trie of labels. Texts meet where their labels agree
+up to a prefix. A shorter prefix lets more texts meet, and fewer trees are then enough
+for the target recall: ``LEVELS`` lists the pairs of both that reach it. Every text
+starts with its longest prefixes and shortens them while few texts meet it; texts full
+of common passages stop early. A pair counts if either text reaches the other.
+
+All such pairs are compared on their whole shingle sets. A large bucket is dealt into
+parts, and each two parts meet in a group of their own, so no task holds more than two
+parts. Groups return one row per text, not per pair: the links it has there, and a
+text of its class.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.llm.shingles import shingle_hashes
@@ -23,23 +28,33 @@ from pregao.llm.staging import stage
 from pregao.sources.tables import read_table
 
 SIMILARITY = 0.8
-TREES = 12
 STEPS = 5
 STEP_BITS = 12
+SHORTEST = 3
 TARGET_RECALL = 0.999
+FEW_TEXTS = 100
 PART_TEXTS = 500
 PART_CHARS = 2_000_000
 _COLUMNS = 4096
-_GROUP = ["tree", "prefix", "low", "high"]
+_GROUP = ["slot", "prefix", "low", "high"]
 
-_FACTORS = (np.random.default_rng(11).integers(0, 2**63, (TREES, STEPS), np.uint64)
-            * np.uint64(2) + np.uint64(1))
+
+def trees_needed(steps: int, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> int:
+    """Trees in which a prefix of ``steps`` must be looked up for pairs of ``similarity`` to meet.
+
+    A text picks its level after seeing who meets it. The levels share the pairs that
+    may be missed, so the recall holds however it picks.
+    """
+    missed = (1 - recall) / (STEPS - SHORTEST + 1)
+    return math.ceil(math.log(missed) / math.log(1 - similarity**steps))
 
 
-def prefix_depth(similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> int:
-    """The longest prefix at which pairs of ``similarity`` still meet with ``recall``."""
-    return max((k for k in range(1, STEPS + 1)
-                if 1 - (1 - similarity**k) ** TREES >= recall), default=1)
+LEVELS = [(steps, trees_needed(steps)) for steps in range(SHORTEST, STEPS + 1)]
+TREES = max(trees for _, trees in LEVELS)
+# A slot is one tree at one level.
+_SLOT_LEVELS = np.repeat(np.arange(len(LEVELS)), [trees for _, trees in LEVELS])
+_FACTORS = (np.random.default_rng(11).integers(0, 2**63, (TREES, STEPS), np.uint64)
+            * np.uint64(2) + np.uint64(1))
 
 
 def forest_labels(texts: list[str]) -> list[np.ndarray | None]:
@@ -113,11 +128,24 @@ def class_heads(similar: np.ndarray) -> np.ndarray:
     return heads
 
 
-def _unmet(prefixes: np.ndarray, tree: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Pairs that share no bucket of an earlier tree, so that each pair counts once."""
-    unmet = left[:, None] != right
-    for earlier in range(tree):
-        unmet &= prefixes[left, earlier][:, None] != prefixes[right, earlier]
+def slot_prefixes(labels: np.ndarray) -> np.ndarray:
+    """The prefix of each label row in every slot."""
+    return np.concatenate([labels[:, :trees] >> ((STEPS - steps) * STEP_BITS)
+                           for steps, trees in LEVELS], axis=1)
+
+
+def _unmet(prefixes: np.ndarray, levels: np.ndarray, slot: int, left: np.ndarray,
+           right: np.ndarray) -> np.ndarray:
+    """Pairs that meet in ``slot`` and in no earlier one, so that each pair counts once."""
+    def looked_up(level: int) -> np.ndarray:
+        return (levels[left] == level)[:, None] | (levels[right] == level)
+
+    unmet = looked_up(_SLOT_LEVELS[slot]) & (left[:, None] != right)
+    for level in np.intersect1d(levels, _SLOT_LEVELS[:slot]):
+        met = np.zeros(unmet.shape, bool)
+        for earlier in np.flatnonzero(_SLOT_LEVELS[:slot] == level):
+            met |= prefixes[left, earlier][:, None] == prefixes[right, earlier]
+        unmet &= ~(met & looked_up(level))
     return unmet
 
 
@@ -125,13 +153,14 @@ def _compare_groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Links and class heads of texts within each group of ``rows``, which are in group order."""
     keys, part = rows[_GROUP].to_numpy(), rows["part"].to_numpy()
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    prefixes, texts = np.stack(rows["prefixes"].to_numpy()), rows["text"].to_numpy()
+    prefixes = slot_prefixes(np.stack(rows["labels"].to_numpy()))
+    levels, texts = rows["level"].to_numpy(), rows["text"].to_numpy()
     edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(rows)]
     found = []
     for start, end in zip(edges, edges[1:]):
-        tree, _, low, high = keys[start]
+        slot, _, low, high = keys[start]
         left, right = (np.flatnonzero(part[start:end] == p) for p in (low, high))
-        unmet = _unmet(prefixes[start:end], tree, left, right)
+        unmet = _unmet(prefixes[start:end], levels[start:end], slot, left, right)
         if not unmet.any():
             continue
         sets = shingle_sets(list(texts[start:end]))
@@ -165,25 +194,50 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _compare_groups(rest)
 
 
-def comparison_groups(texts: DataFrame) -> DataFrame:
-    """Each text once for every group that it is compared in."""
-    shift = (STEPS - prefix_depth()) * STEP_BITS
-    prefixes = F.transform("labels", lambda label: F.shiftright(label, shift))
-    leaves = stage(texts.select("node", "n_chars", F.posexplode(prefixes).alias("tree", "prefix")),
+def _prefixes(steps: int, trees: int) -> Column:
+    shift = (STEPS - steps) * STEP_BITS
+    return F.transform(F.slice("labels", 1, trees), lambda label: F.shiftright(label, shift))
+
+
+def _level_of(slot: str) -> Column:
+    return F.element_at(F.array(*[F.lit(int(level)) for level in _SLOT_LEVELS]), F.col(slot) + 1)
+
+
+def meetings(texts: DataFrame) -> DataFrame:
+    """Each text in every slot where others share its prefix, with the size of that bucket."""
+    prefixes = F.concat(*[_prefixes(steps, trees) for steps, trees in LEVELS])
+    leaves = stage(texts.select("node", "n_chars", F.posexplode(prefixes).alias("slot", "prefix")),
                    "leaves")
-    buckets = leaves.groupBy("tree", "prefix").agg(
+    buckets = leaves.groupBy("slot", "prefix").agg(
         F.count("*").alias("n"), F.sum("n_chars").alias("chars"), F.min("node").alias("first"),
         F.max("node").alias("last"), F.bit_xor("node").alias("mixed")).where("n > 1")
+    return stage(leaves.drop("n_chars").join(buckets, ["slot", "prefix"])
+                 .withColumn("level", _level_of("slot")), "meetings")
+
+
+def prefix_levels(met: DataFrame) -> DataFrame:
+    """``node`` and ``level``: the shortest prefixes at which few texts meet it, or the fewest."""
+    crowds = [F.struct(F.greatest(F.sum(F.when(F.col("level") == level, F.col("n") - 1).otherwise(0)),
+                                  F.lit(FEW_TEXTS)).alias("crowd"), F.lit(level).alias("level"))
+              for level in range(len(LEVELS))]
+    return met.groupBy("node").agg(F.array(*crowds).alias("crowds")).select(
+        "node", F.array_min("crowds")["level"].alias("level"))
+
+
+def comparison_groups(met: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each text once for every group that it is compared in."""
+    looked_up = met.join(levels, ["node", "level"]).groupBy("slot", "prefix").agg(
+        *[F.first(c).alias(c) for c in ("level", "n", "chars", "first", "last", "mixed")])
     # The same texts often meet in several trees; the first one is enough.
-    buckets = buckets.groupBy("n", "first", "last", "mixed").agg(
-        F.min(F.struct("tree", "prefix", "chars")).alias("bucket")).select("n", "bucket.*")
+    buckets = looked_up.groupBy("level", "n", "first", "last", "mixed").agg(
+        F.min(F.struct("slot", "prefix", "chars")).alias("bucket")).select("n", "bucket.*")
     parts = F.least("n", F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("chars") / PART_CHARS)))
-    buckets = stage(buckets.select("tree", "prefix", F.greatest(parts, F.lit(1)).alias("parts")),
+    buckets = stage(buckets.select("slot", "prefix", F.greatest(parts, F.lit(1)).alias("parts")),
                     "buckets")
-    members = (leaves.join(buckets, ["tree", "prefix"])
+    members = (met.select("node", "slot", "prefix").join(buckets, ["slot", "prefix"])
                .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-    return members.select("node", "tree", "prefix", "part", F.least("part", "other").alias("low"),
+    return members.select("node", "slot", "prefix", "part", F.least("part", "other").alias("low"),
                           F.greatest("part", "other").alias("high"))
 
 
@@ -228,20 +282,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = stage(labelled.where("labels IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
         F.first("n_chars").alias("n_chars"), F.first("labels").alias("labels")), "texts")
-    groups = stage(comparison_groups(texts), "groups")
-    shift = (STEPS - prefix_depth()) * STEP_BITS
-    involved = stage(groups.select(F.col("node").alias("id")).distinct().join(texts.select(
-        F.col("node").alias("id"), "first_id", "copies",
-        F.transform("labels", lambda label: F.shiftright(label, shift)).alias("prefixes")), "id"),
-        "involved")
+    met = meetings(texts)
+    levels = stage(prefix_levels(met), "levels")
+    groups = stage(comparison_groups(met, levels), "groups")
+    involved = stage(groups.select("node").distinct().join(levels, "node").join(
+        texts.select("node", "first_id", "copies", "labels"), "node")
+        .withColumnRenamed("node", "id"), "involved")
     # Texts to compare grow with the corpus: these joins shuffle at every size.
     stored = stage(rows.join(involved.hint("merge"), (F.col("node") == F.col("id"))
                              & F.col("doc_id").eqNullSafe(F.col("first_id")))
-                   .select("node", "copies", "prefixes", "text").dropDuplicates(["node"]),
+                   .select("node", "copies", "level", "labels", "text").dropDuplicates(["node"]),
                    "compared")
     found = stage(groups.hint("merge").join(stored, "node").repartition(*_GROUP)
                   .sortWithinPartitions(*_GROUP)
-                  .select(*_GROUP, "part", "node", "copies", "prefixes", "text")
+                  .select(*_GROUP, "part", "node", "copies", "level", "labels", "text")
                   .mapInPandas(_compare, "node long, head long, links long"), "found")
 
     linked = found.groupBy("node").agg(F.sum("links").alias("others"))

@@ -131,6 +131,44 @@ def test_independent_edits_of_one_text_are_one_class(spark, monkeypatch, part_te
     assert got == {(i, 0, links[i]) for i in range(301)}
 
 
+def test_every_level_of_the_forest_reaches_the_recall():
+    """Pairs of made-up texts at the threshold share a prefix in some tree, at each level."""
+    rng, texts = random.Random(3), []
+    for pair in range(3000):
+        words = [f"{pair}w{i}" for i in range(184)]
+        texts.append(" ".join(words))
+        for at in rng.sample(range(2, 180, 6), 4):
+            words[at] = "edit"
+        texts.append(" ".join(words))
+    sets = near_duplicates.shingle_sets(texts[:2])
+    assert 0.8 <= len(np.intersect1d(*sets)) / len(np.union1d(*sets)) < 0.81
+    same = near_duplicates.slot_prefixes(np.stack(near_duplicates.forest_labels(texts)))
+    same, at = same[::2] == same[1::2], 0
+    for _, trees in near_duplicates.LEVELS:
+        assert same[:, at:at + trees].any(1).mean() >= near_duplicates.TARGET_RECALL
+        at += trees
+
+
+def test_texts_stop_at_different_prefixes(spark, monkeypatch):
+    """Texts full of one common passage keep longer prefixes; similar texts are found at all."""
+    monkeypatch.setattr(near_duplicates, "FEW_TEXTS", 5)
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(140)]
+    crowd = [[*passage, *(f"own{n}x{i}" for i in range(100))] for n in range(80)]
+    crowd += [[*words[:-2], "edit", "end"] for words in crowd[:20]]
+    rare = [[f"r{n}x{i}" for i in range(100)] for n in range(20)]
+    rare += [[*words[:-2], "edit", "end"] for words in rare]
+    rng.shuffle(crowd)
+    rows = list(enumerate(" ".join(words) for words in crowd + rare))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    chosen, choose = [], near_duplicates.prefix_levels
+    monkeypatch.setattr(near_duplicates, "prefix_levels", lambda met: chosen.append(choose(met)) or chosen[-1])
+    got = {r["doc_id"]: r["n_links"] for r in near_duplicates.similar_documents(docs).collect()}
+    links, _ = brute_links(rows)
+    assert got == {i: links[i] for i, _ in rows}
+    assert len({r["level"] for r in chosen[0].collect()}) > 1
+
+
 def test_empty_tables(no_docs):
     assert substrings.remove_substrings(no_docs).count() == 0
     assert near_duplicates.similar_documents(no_docs).count() == 0
