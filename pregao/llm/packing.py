@@ -7,10 +7,11 @@ first. A window starts with a document of its tier, and the gap that stays is
 filled from that tier and the shorter ones: by the longest document that fits, at
 last by the start of the shortest one, whose rest goes back to its tier. So every
 window is full. The few tokens left at the end of a task become sequences of the
-power-of-two sizes below. Sequences are dealt to step groups
-of one length and ``STEP_TOKENS`` tokens, so all training steps cost the same.
+power-of-two sizes below.
 
 Packing is local to a task: no shuffle, and nothing grows with the corpus.
+``deal_steps`` then deals the sequences of all tasks to step groups of one length and
+``STEP_TOKENS`` tokens, so that all training steps cost the same.
 """
 
 from __future__ import annotations
@@ -18,25 +19,28 @@ from __future__ import annotations
 import json
 import os
 from bisect import bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pregao.llm.staging import stage
 from pregao.sources.tables import read_table
 
 WINDOW = 2048
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 8 * WINDOW
 END_ID = 1
+TASK_BITS = 36
 CACHED_WORDS = 1_000_000
 _MARK = "\x01"
 _PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long,"
-           " sequence_id long, offset long, step_group long")
+           " sequence_id long, offset long, window long, nth long")
 
 
 class WordEncoder:
@@ -118,7 +122,7 @@ class Packer:
         self._tiers: dict[int, list[tuple]] = {size: [] for size in TIERS}
         self._held = dict.fromkeys(TIERS, 0)
         self._order = self._sequence = 0
-        self._groups: dict[int, int] = {}
+        self._filled: Counter[int] = Counter()
 
     def _route(self, piece: tuple) -> None:
         size = next(size for size in TIERS if piece[0] <= size)
@@ -149,21 +153,22 @@ class Packer:
             length, _, start, doc = self._take(window - offset)
             yield self._placed(doc, start, length, offset, window)
             offset += length
+        self._close(window)
+
+    def _close(self, window: int) -> None:
         self._sequence += 1
-        self._groups[window] = self._groups.get(window, 0) + 1
+        self._filled[window] += 1
 
     def _placed(self, doc: tuple, start: int, length: int, offset: int, window: int) -> tuple:
         doc_id, ids = doc
-        step = self._groups.get(window, 0) * window // STEP_TOKENS
         return (doc_id, start, length, ids[start:start + length].tobytes(), len(ids),
-                self._sequence, offset, step * (WINDOW + 1) + window)
+                self._sequence, offset, window, self._filled[window])
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
         whole = len(ids) // WINDOW * WINDOW
         for start in range(0, whole, WINDOW):
             yield self._placed((doc_id, ids), start, WINDOW, 0, WINDOW)
-            self._sequence += 1
-            self._groups[WINDOW] = self._groups.get(WINDOW, 0) + 1
+            self._close(WINDOW)
         if len(ids) > whole:
             self._order += 1
             self._route((len(ids) - whole, self._order, whole, (doc_id, ids)))
@@ -189,11 +194,12 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Each text is tokenized whole and closed with ``END_ID``; null and empty texts
     are that id alone. Repeated rows are packed each. Other columns are ignored.
-    ``sequence_id`` is unique over all tasks, ``step_group`` within a task.
+    ``sequence_id`` is unique over all tasks. ``window`` is the sequence's length, and
+    ``nth`` its place among those of that length in its task.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer_path)
-        first = TaskContext.get().partitionId() << 36
+        first = TaskContext.get().partitionId() << TASK_BITS
         names = [c.split()[0] for c in _PIECES.split(", ")]
 
         def table(pieces: list[tuple]) -> pd.DataFrame:
@@ -215,9 +221,26 @@ def pack(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         run, _PIECES)
 
 
+def deal_steps(pieces: DataFrame) -> DataFrame:
+    """Add ``step_group`` to stored pieces: sequences of one length, ``STEP_TOKENS`` in all.
+
+    The sequences of a length are numbered on from task to task, so only the last
+    group of each length can be smaller. What is summed up has a row per task and length.
+    """
+    task = F.shiftright("sequence_id", TASK_BITS)
+    earlier = Window.partitionBy("window").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    filled = (pieces.where("offset = 0").groupBy(task.alias("task"), "window").count()
+              .withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count"))
+    step = F.floor((F.col("before") + F.col("nth")) * F.col("window") / STEP_TOKENS)
+    return (pieces.withColumn("task", task).join(filled, ["task", "window"])
+            .withColumn("step_group", step * (WINDOW + 1) + F.col("window"))
+            .select(*pieces.columns, "step_group"))
+
+
 def run_packing(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all stored documents; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(read_table(spark, root, "documents"), f"{folder}/word_bpe_49k.json").select(
+    packed = pack(read_table(spark, root, "documents"), f"{folder}/word_bpe_49k.json").select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
-        "sequence_id", "offset", "step_group")
+        "sequence_id", "offset", "window", "nth")
+    return deal_steps(stage(packed, "packed")).drop("nth")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 
@@ -46,6 +47,15 @@ def test_substrings_match_brute_force(docs):
     assert got == brute_cut([(r["doc_id"], r["text"]) for r in docs.collect()])
 
 
+def test_digests_of_what_is_left(spark, sf_tiny):
+    rows = [(r["doc_id"], r["text"]) for r in read_table(spark, sf_tiny, "documents").collect()]
+    expected = Counter({(*key, hashlib.sha256(kept).hexdigest()): n
+                        for (*key, kept), n in brute_cut(rows).items()})
+    got = substrings.run_substring_dedup(spark, sf_tiny).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert Counter(map(tuple, got)) == expected
+
+
 def test_long_texts_are_cut_into_blocks_without_loss():
     texts = [b"a" * 49, bytes(range(256)) * 5, b"", b"b" * 50, b"c" * 333]
     seen = {(i, at + k, part[k:k + 50]) for block in substrings.blocks(texts, 100)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -32,6 +33,15 @@ def test_base_scores_match_plain_counts(spark, odd_docs, monkeypatch):
     assert all(r["score"] < 0 for r in got)
 
 
+def test_every_seventh_document_is_held_out(spark, sf_tiny):
+    rows = read_table(spark, sf_tiny, "documents").collect()
+    held = {r["doc_id"]: zlib.crc32(str(r["doc_id"]).encode()) % 7 == 2 for r in rows}
+    total = sum(len(words(r["text"])) for r in rows if not held[r["doc_id"]])
+    got = lm.run_model_scores(spark, sf_tiny).collect()
+    assert {r["doc_id"]: r["held_out"] for r in got} == held
+    assert {r["train_tokens"] for r in got} == {total}
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     texts = [np.append(rng.integers(0, 4 * lm.SLOTS, n), lm.END_SYMBOL) for n in (3, 9, 4, 6)]

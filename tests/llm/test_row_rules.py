@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -132,3 +133,32 @@ def test_empty_tables(spark, no_docs, odd_docs):
     assert secrets.scan(no_docs, scratch_path(spark, "ledger")).count() == 0
     assert decontaminate.contamination(no_docs, items).count() == 0
     assert not decontaminate.contamination(odd_docs, items).where("n_hit > 0").count()
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_results_over_the_stored_tables(spark, sf_tiny):
+    """Every column of the three reports, with its digests."""
+    docs = read_table(spark, sf_tiny, "documents")
+    judged = quality.run_host_quality(spark, sf_tiny)
+    same(judged, docs, lambda r: (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"],
+                                  r["n_repeat_words"], r["base_failed"]), measures)
+    assert judged.where("base_failed AND kept").isEmpty()
+
+    def secret_columns(text):
+        found = base_spans(text)
+        kinds = Counter(span.split(":")[0] for span in found.split(",") if span)
+        return kinds["assign"], kinds["access"], kinds["hex"], sha256(found), found
+    same(secrets.run_secret_scan(spark, sf_tiny), docs, lambda r: (
+        r["n_assign"], r["n_access"], r["n_hex"], r["base_sha256"], r["spans"]), secret_columns)
+
+    search = benchmark_hits([(r["item_id"], r["text"]) for r in
+                             read_table(spark, sf_tiny, "benchmark").collect()])
+
+    def hit_columns(text):
+        n_words, n_hit, items = search(text)
+        return n_words, n_hit, len(items), sha256(",".join(items)), n_hit > 0
+    same(decontaminate.run_contamination(spark, sf_tiny), docs, lambda r: (
+        r["n_words"], r["n_hit"], r["n_items"], r["items_sha256"], r["contaminated"]), hit_columns)
