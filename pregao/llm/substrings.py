@@ -10,8 +10,10 @@ and a group held by one document leaves the sort:
 2. the second digit is the anchor with ``SIDE`` more bytes, on its left or on its
    right: a suffix reaches at least one of them;
 3. the third digit is the whole text under the run. Equal runs need no more;
-4. where runs differ (at the edges of a repeated passage), each of their suffixes
-   is sorted alone, by all its ``DEPTH`` bytes.
+4. where runs differ (at the edges of a repeated passage), up to ``PIECE`` neighbouring
+   suffixes go by the bytes that all of them hold. Most leave the sort here: the larger
+   the corpus, the more short strings its texts share;
+5. each suffix that is left is sorted alone, by all its ``DEPTH`` bytes.
 
 Digits are compared by hashes. Runs that repeat inside one block of a task are
 settled there, so copies reach the shuffle once per block, not once per copy.
@@ -35,6 +37,7 @@ ANCHOR = 12
 SIDE = (DEPTH - ANCHOR) // 2
 BLOCK_BYTES = 2_000_000
 SIDE_BITS = 22
+PIECE = 8
 _SPREAD = DEPTH - ANCHOR + 1
 _SCALE, _BACK = powers(2 * BLOCK_BYTES)
 # Packed, since every suffix of the corpus passes the first shuffle: sides is anchor, left
@@ -72,11 +75,9 @@ def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[list[tuple[i
         yield block
 
 
-def find_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with one anchor: part, start, size; hashes of anchor, text and sides."""
-    data = np.frombuffer(b"".join(parts), np.uint8)
-    totals = _totals(data)
-    at = np.arange(len(data) - ANCHOR + 1)
+def _anchors(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all k-grams, and for each suffix the place of its anchor."""
+    at = np.arange(len(totals) - ANCHOR)
     grams = _hash(totals, at, at + ANCHOR)
     # Least hash in reach of each suffix, the first place on ties: hash above, place below.
     least = (grams & ~np.uint64(0xFFFFFF)) | at.astype(np.uint64)
@@ -86,11 +87,18 @@ def find_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
         width *= 2
     if width < _SPREAD:
         least = np.minimum(least[:width - _SPREAD], least[_SPREAD - width:])
+    return grams, (least & np.uint64(0xFFFFFF)).astype(np.int64)
+
+
+def find_runs(parts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Runs of suffixes with one anchor: part, start, size; hashes of anchor, text and sides."""
+    totals = _totals(np.frombuffer(b"".join(parts), np.uint8))
+    grams, anchors = _anchors(totals)
     sizes = np.array([len(p) for p in parts])
     ends = np.cumsum(sizes)
-    part = np.repeat(np.arange(len(parts)), sizes)[:len(least)]
-    inside = np.flatnonzero(at[:len(least)] + DEPTH <= ends[part])
-    anchor = (least[inside] & np.uint64(0xFFFFFF)).astype(np.int64)
+    part = np.repeat(np.arange(len(parts)), sizes)[:len(anchors)]
+    inside = np.flatnonzero(np.arange(len(anchors)) + DEPTH <= ends[part])
+    anchor = anchors[inside]
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(inside, prepend=-2) != 1))
     size = np.diff(np.append(new, len(inside)))
     start = inside[new]
@@ -139,8 +147,8 @@ def _find_all_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _block_runs(ids, keys, block)
 
 
-def _sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every suffix of the open runs with the hash of its first ``DEPTH`` bytes."""
+def _open_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Every suffix of the listed runs, with its place ``at`` in the prefix sums beside it."""
     for batch in batches:
         rows, parts = [], []
         for doc_id, key, text, runs in batch.itertuples(index=False):
@@ -149,16 +157,39 @@ def _sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for run in runs:
                     rows.append((doc_id, key, run["start"], run["size"]))
                     parts.append(data[run["start"]:run["start"] + run["size"] + DEPTH - 1])
-        for at in range(0, len(rows), 20_000):
-            doc_ids, keys, starts, sizes = map(np.array, zip(*rows[at:at + 20_000]))
-            totals = _totals(np.frombuffer(b"".join(parts[at:at + 20_000]), np.uint8))
+        for i in range(0, len(rows), 20_000):
+            doc_ids, keys, starts, sizes = map(np.array, zip(*rows[i:i + 20_000]))
             lengths = sizes + DEPTH - 1
             step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            place = np.repeat(np.cumsum(lengths) - lengths, sizes) + step
             yield pd.DataFrame({
-                "suffix": _hash(totals, place, place + DEPTH).view(np.int64),
                 "doc_id": np.repeat(doc_ids, sizes), "text_key": np.repeat(keys, sizes),
-                "start": np.repeat(starts, sizes) + step})
+                "start": np.repeat(starts, sizes) + step,
+                "at": np.repeat(np.cumsum(lengths) - lengths, sizes) + step,
+            }), _totals(np.frombuffer(b"".join(parts[i:i + 20_000]), np.uint8))
+
+
+def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces of the open runs with the hash of the bytes that all suffixes of a piece hold.
+
+    Pieces are cut by the distance to the anchor, so equal suffixes lie in like pieces.
+    """
+    for suffixes, totals in _open_suffixes(batches):
+        at = suffixes["at"].to_numpy()
+        anchor = _anchors(totals)[1][at]
+        piece = (anchor - at) // PIECE
+        new = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(anchor, prepend=-1) != 0)
+                             | (np.diff(piece, prepend=-1) != 0))
+        held = anchor[new] - piece[new] * PIECE
+        yield suffixes.iloc[new][["doc_id", "text_key", "start"]].assign(
+            size=np.diff(np.append(new, len(at))),
+            held=_hash(totals, held, held + DEPTH - PIECE + 1).view(np.int64))
+
+
+def _sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every suffix of the open pieces with the hash of its first ``DEPTH`` bytes."""
+    for suffixes, totals in _open_suffixes(batches):
+        at = suffixes.pop("at").to_numpy()
+        yield suffixes.assign(suffix=_hash(totals, at, at + DEPTH).view(np.int64))
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,8 +251,14 @@ def remove_substrings(docs: DataFrame) -> DataFrame:
                          & (F.col("text_key") == F.col("key")), "left").select(
             "doc_id", "text_key", "text", "runs")
 
-    suffixes = with_runs(found.where("NOT repeated")).mapInPandas(
-        _sort_suffixes, "suffix long, doc_id long, text_key int, start long")
+    pieces = with_runs(found.where("NOT repeated")).mapInPandas(
+        _sort_pieces, "doc_id long, text_key int, start long, size int, held long")
+    group = Window.partitionBy("held")
+    shared = stage(pieces.withColumn(
+        "open", F.min("doc_id").over(group) < F.max("doc_id").over(group))
+        .where("open").select("doc_id", "text_key", "start", "size"), "pieces")
+    suffixes = with_runs(shared).mapInPandas(
+        _sort_suffixes, "doc_id long, text_key int, start long, suffix long")
     equal = (suffixes.withColumn("first", F.min("doc_id").over(Window.partitionBy("suffix")))
              .where("first < doc_id").select("doc_id", "text_key", "start", F.lit(1).alias("size")))
     covered = found.where("repeated").select("doc_id", "text_key", "start", "size").union(equal)

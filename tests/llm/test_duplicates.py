@@ -79,6 +79,29 @@ def test_runs_that_agree_in_half_their_hash_stay(spark):
     assert [r["removed"] for r in substrings.remove_substrings(docs).collect()] == [[], []]
 
 
+def test_short_shared_strings_leave_before_single_suffixes(spark, monkeypatch):
+    """Texts that share 40 bytes, less than the threshold, and one pair that shares 52."""
+    rng, kept, stage = random.Random(3), {}, substrings.stage
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+
+    def spy(df, label):
+        kept[label] = stage(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(substrings, "stage", spy)
+    shared, longer = letters(40), letters(52)
+    texts = [letters(60) + shared + letters(60) for _ in range(50)]
+    texts += [letters(60) + longer + letters(60) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"]: [tuple(s) for s in r["removed"]]
+               for r in substrings.remove_substrings(docs).collect() if r["removed"]}
+    assert removed == {51: [(60, 112)]}
+    assert kept["runs"].count() >= 50
+    assert {r["doc_id"] for r in kept["pieces"].collect()} == {50, 51}
+
+
 def brute_links(rows):
     """Links of each row and the classes they make, comparing all pairs."""
     sets = []
