@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from oracle import duck_rows
 from pregao.plans import (
     close_series, fundamentals, loads, overview, price_changes, prices, valuation)
 from pregao.plans.price_changes import price_change_values
+from pregao.schemas import SCREENER_PAGES, TICKER_PAYLOADS
+from pregao.sources import company_data, screener
 from pregao.sources.tables import read_table
 
 
@@ -76,6 +79,19 @@ def test_reports_scan_price_bars_once_and_use_no_python(spark, sf_small):
         assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
 
 
+def test_bodies_are_parsed_once_not_once_a_record(spark):
+    """Only a generator that makes one row may parse a body; what follows reads its result."""
+    pages = spark.createDataFrame([], SCREENER_PAGES)
+    payloads = spark.createDataFrame([], TICKER_PAYLOADS)
+    for df in [screener.screener_elements(pages), company_data.parse_income_statements(payloads),
+               company_data.parse_dividends(payloads, "yield", 2024),
+               company_data.dividend_rejects(payloads, 2024)]:
+        # The analyzed plan: the optimizer would reduce it to an empty table.
+        plan = df._jdf.queryExecution().analyzed().toString().splitlines()
+        parses = [line.lstrip(" +-:") for line in plan if re.search(r"from_json\(.*body#", line)]
+        assert len(parses) == 1 and parses[0].startswith("Generate inline(array(struct("), parses
+
+
 def _formatted(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
