@@ -1,8 +1,10 @@
 """Stocks that move alike: for each ticker, the others with the most similar daily returns.
 
 Every pair of tickers is compared, so the work is dealt in blocks: each ticker's
-returns of the period are one row, and each two blocks of tickers meet in one task
-as two matrices. A task returns only the best peers it saw, never all pairs.
+returns of the period are one row, and each two blocks of tickers meet in one task,
+which compares them as matrices, a few hundred tickers at a time. A task returns only
+the best peers it saw, never all pairs. Each row is copied once per block, so there are
+at most ``MOST_BLOCKS`` of them, unless their size would pass ``BLOCK_TICKERS``.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pregao.sources.tables import read_table
 
 PEERS = 5
 MIN_COMMON_RETURNS = 60
-BLOCK_TICKERS = 400
+BLOCK_TICKERS = 12_000
+MOST_BLOCKS = 16
+TILE_TICKERS = 400
 # Correlations that differ by less than this share a place: it is rounding noise.
 _DECIMALS = 12
 _FOUND = "ticker string, peer string, common_returns long, correlation double"
@@ -76,6 +80,49 @@ def _best(tickers: np.ndarray, peers: np.ndarray, common: np.ndarray, found: np.
                          "correlation": found[i, j]})
 
 
+def block_count(tickers: int, block_tickers: int = BLOCK_TICKERS) -> int:
+    """Into how many blocks to deal ``tickers``: each ticker's returns are copied once per block."""
+    return max(-(-tickers // block_tickers), min(-(-tickers // TILE_TICKERS), MOST_BLOCKS), 1)
+
+
+def _returns(series: pd.DataFrame, columns: np.ndarray) -> np.ndarray:
+    """The returns of each ticker at the steps in time ``columns``, NaN where it has none."""
+    spans = np.concatenate(series["spans"].to_numpy())
+    at = np.minimum(np.searchsorted(columns, spans), len(columns) - 1)
+    held = columns[at] == spans
+    row = np.repeat(np.arange(len(series)), series["spans"].str.len())
+    out = np.full((len(series), len(columns)), np.nan)
+    out[row[held], at[held]] = np.concatenate(series["steps"].to_numpy())[held]
+    return out
+
+
+def _compare_blocks(left: pd.DataFrame, right: pd.DataFrame | None, peers: int,
+                    least: int) -> pd.DataFrame:
+    """Best peers between two blocks of tickers, or within one if ``right`` is None."""
+    def tiles(block: pd.DataFrame) -> list[pd.DataFrame]:
+        return [block.iloc[i:i + TILE_TICKERS] for i in range(0, len(block), TILE_TICKERS)]
+
+    best = _best(np.empty(0), np.empty(0), np.empty((0, 0)), np.empty((0, 0)), peers)
+    for i, a in enumerate(tiles(left)):
+        columns = np.unique(np.concatenate(a["spans"].to_numpy()))
+        returns, names, seen = _returns(a, columns), a["ticker"].to_numpy(), []
+        for j, b in enumerate(tiles(left)[i:] if right is None else tiles(right)):
+            common, found = correlations(returns, _returns(b, columns), least)
+            others = b["ticker"].to_numpy()
+            if right is None and j == 0:
+                # One value for both directions, none for a ticker with itself.
+                found = np.where(np.tri(len(a), dtype=bool), found.T, found)
+                np.fill_diagonal(found, np.nan)
+            else:
+                seen.append(_best(others, names, common.T, found.T, peers))
+            seen.append(_best(names, others, common, found, peers))
+        best = pd.concat([best, *seen] if len(best) else seen)
+        place = best["correlation"].round(_DECIMALS).groupby(best["ticker"].to_numpy()).rank(
+            method="min", ascending=False)
+        best = best[place.to_numpy() <= peers]
+    return best
+
+
 def closest_movers(bars: DataFrame, peers: int = PEERS, least: int = MIN_COMMON_RETURNS,
                    first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY,
                    block_tickers: int = BLOCK_TICKERS) -> DataFrame:
@@ -86,21 +133,9 @@ def closest_movers(bars: DataFrame, peers: int = PEERS, least: int = MIN_COMMON_
     """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("ticker")
-        steps, at = np.unique(np.concatenate(rows["spans"].to_numpy()), return_inverse=True)
-        returns = np.full((len(rows), len(steps)), np.nan)
-        returns[np.repeat(np.arange(len(rows)), rows["spans"].str.len()), at] = np.concatenate(
-            rows["steps"].to_numpy())
-        tickers, block = rows["ticker"].to_numpy(), rows["block"].to_numpy()
         low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        common, found = correlations(returns[a], returns[b], least)
-        if low == high:
-            # One value for both directions, none for a ticker with itself.
-            found = np.where(np.tri(len(a), dtype=bool), found.T, found)
-            np.fill_diagonal(found, np.nan)
-            return _best(tickers[a], tickers[a], common, found, peers)
-        return pd.concat([_best(tickers[a], tickers[b], common, found, peers),
-                          _best(tickers[b], tickers[a], common.T, found.T, peers)])
+        return _compare_blocks(rows[rows["block"] == low],
+                               None if low == high else rows[rows["block"] == high], peers, least)
 
     by_day = Window.partitionBy("ticker").orderBy("day")
     daily = daily_closes(until(since(bars, first_day), last_day)).where("close > 0")
@@ -112,7 +147,7 @@ def closest_movers(bars: DataFrame, peers: int = PEERS, least: int = MIN_COMMON_
         F.collect_list(F.struct("span", "step")).alias("r"))
         .select("ticker", F.col("r.span").alias("spans"), F.col("r.step").alias("steps"))
         .where(F.size("steps") >= least), "returns")
-    blocks = -(-series.count() // block_tickers) or 1
+    blocks = block_count(series.count(), block_tickers)
     pairs = (series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))

@@ -7,6 +7,7 @@ import json
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pregao.plans import forecast, fundamentals_history, operations, peers, sectors
@@ -30,6 +31,29 @@ def metrics_df(spark, rows):
         [tuple(row.get(f.name) for f in FUNDAMENTALS.fields) for row in rows], FUNDAMENTALS)
 
 
+def test_copies_of_returns_do_not_grow_with_the_tickers():
+    assert [peers.block_count(n) for n in (0, 300, 3_000, 30_000, 180_000)] == [1, 1, 8, 16, 16]
+    assert peers.block_count(1_200_000) == 100
+
+
+@pytest.mark.parametrize("split", [None, 9])
+def test_blocks_are_compared_in_tiles(monkeypatch, split):
+    rng = np.random.default_rng(4)
+    days = [np.sort(rng.choice(90, 80, replace=False)) for _ in range(20)]
+    series = pd.DataFrame({"ticker": [f"T{i:02d}" for i in range(20)], "spans": days,
+                           "steps": [rng.normal(size=80) for _ in days]})
+    left, right = (series, None) if split is None else (series[:split], series[split:])
+
+    def found():
+        best = peers._compare_blocks(left, right, 3, 60)
+        return {(r.ticker, r.peer): (r.common_returns, round(r.correlation, 9))
+                for r in best.itertuples()}
+
+    whole = found()
+    monkeypatch.setattr(peers, "TILE_TICKERS", 4)
+    assert len(whole) == 60 and found() == whole
+
+
 @pytest.mark.parametrize("block_tickers", [400, 3])
 def test_closest_movers_match_pairwise_correlation(spark, block_tickers):
     rng = random.Random(3)
