op3_line_dedup: shared passages are compared per anchor, not window by window

Symptom: Removing repeated passages shuffled almost seven times the size of the documents.
Evidence: Every 50-word window near a shared anchor was grouped and joined on its own, although copies of a passage hold the same windows there. Over 0.51 GB, 3484 MB were shuffled and 84.4 million rows read.
Fix: Documents with the same windows at an anchor form one group. Its first document stands for the rest, and single windows are compared only where first documents differ.
Effect: at 0.6 GB of input CPU 826 -> 754 s, shuffle 3.49 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.10 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 135 MB; at 6 GB of input CPU 6427 -> 4453 s, shuffle 40.53 -> 26.15 GB, spill 6.24 -> 0.00 GB, read 34.76 -> 31.38 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 0.6 GB of input CPU 592 -> 482 s, shuffle 0.84 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.95 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 109 -> 113 MB.

@@ -55,8 +55,8 @@ def repeated_spans(lines: list[dict], min_words: int) -> list[dict]:
 
 def passage_spans(text: str, repeated: np.ndarray, size: int) -> list[dict]:
     """Spans of the words in repeated windows, with the blanks that follow in the line."""
-    hashes = np.concatenate([windows for _, windows, _ in find_windows([text], size)])
-    starts = np.flatnonzero(np.isin(hashes, repeated))
+    _, windows, anchors = next(find_windows([text], size))
+    starts = np.flatnonzero(np.isin(windows, repeated) | np.isin(anchors, repeated))
     words = [m.span() for m in re.finditer(r"\S+[^\S\n]*", text)]
     cuts = np.flatnonzero(np.diff(starts) > size)
     return [{"start": words[a][0], "end": words[b + size - 1][1]}

@@ -4,9 +4,12 @@ A passage is a window of so many consecutive words, compared without case and
 white space. A window's anchor is the least hash among the shorter word runs in it,
 so equal windows have equal anchors, and neighbouring windows mostly share one.
 
-1. only the anchors of each document are grouped over all documents; most are held
+1. only the anchors of each document are counted over all documents; most are held
    by one document, and their windows leave the search;
-2. the windows of the other anchors are grouped by the hash of all their words.
+2. documents that hold the same windows at an anchor are grouped. The first one keeps
+   them; in all later ones, every window of the anchor repeats;
+3. only where first documents differ at an anchor are its windows grouped one by one,
+   by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -61,49 +64,64 @@ def find_windows(texts: Iterable[str], size: int) -> Iterator[tuple[np.ndarray,
         first += len(counts)
 
 
-def _distinct(batch: pd.DataFrame, text: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    """Each hash once per text."""
-    new = (np.diff(text, prepend=-1) != 0) | (np.diff(hashes, prepend=0) != 0)
-    new[:1] = True
-    found = pd.DataFrame({"text": text[new], "hash": hashes[new]}).drop_duplicates()
+def _with_ids(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """``found`` with the ids of its texts in place of their numbers."""
     rows = batch[["doc_id", "text_key"]].iloc[found["text"]].reset_index(drop=True)
-    return rows.assign(hash=found["hash"].to_numpy()).astype({"doc_id": "Int64"})
+    return rows.join(found.drop(columns="text").reset_index(drop=True)).astype({"doc_id": "Int64"})
+
+
+def _anchored(text: np.ndarray, windows: np.ndarray, anchors: np.ndarray) -> pd.DataFrame:
+    """Each anchor once per text, with the sum of its windows' hashes there."""
+    starts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0))
+    sums = np.add.reduceat(windows, starts) if len(starts) else windows
+    found = pd.DataFrame({"text": text[starts], "hash": anchors[starts], "content": sums})
+    return found.groupby(["text", "hash"], as_index=False, sort=False).sum()
 
 
 def repeated_windows(rows: DataFrame, size: int) -> DataFrame:
-    """``id``, ``id_key`` and ``windows``: hashes of the windows that an earlier document holds.
+    """``id``, ``id_key`` and ``windows``: which windows an earlier document holds.
 
-    ``rows`` has ``doc_id``, ``text_key`` and ``text``. Documents rank by doc_id, then
-    by key, those without a doc_id last.
+    A window is listed by its own hash, or by its anchor where all windows with that
+    anchor repeat. ``rows`` has ``doc_id``, ``text_key`` and ``text``. Documents rank by
+    doc_id, then by key, those without a doc_id last.
     """
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, _, anchors in find_windows(batch["text"], size):
-                yield _distinct(batch, text, anchors)
+            for found in find_windows(batch["text"], size):
+                yield _with_ids(batch, _anchored(*found))
 
     def find_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # An anchor is shared for all its documents or for none, so one list serves all.
-            shared = np.unique(np.concatenate(batch["hashes"].to_list()))
+            # An anchor may be open in one text only, so the text's number is added to it.
+            is_open = np.concatenate([a + n for n, a in enumerate(batch["hashes"])])
             for text, windows, anchors in find_windows(batch["text"], size):
-                is_open = np.isin(anchors, shared)
-                yield _distinct(batch, text[is_open], windows[is_open])
+                chosen = np.isin(anchors + text, is_open)
+                yield _with_ids(batch, pd.DataFrame(
+                    {"text": text[chosen], "hash": windows[chosen]}).drop_duplicates())
 
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
 
-    def shared(found: DataFrame, label: str) -> DataFrame:
-        return stage(found.groupBy("hash").agg(F.min(rank).alias("first"), F.max(rank).alias("end"))
-                     .where("first < end").select("hash", "first"), label)
-
     def per_text(found: DataFrame) -> DataFrame:
         return found.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("id_key")).agg(
             F.collect_set("hash").alias("hashes"))
 
-    anchors = stage(rows.mapInPandas(find_anchors, _HASHES), "anchors")
-    held = stage(per_text(anchors.join(shared(anchors, "shared-anchors"), "hash")), "held-anchors")
-    texts = rows.join(held, F.col("doc_id").eqNullSafe(F.col("id"))
-                      & (F.col("text_key") == F.col("id_key")))
+    anchors = stage(rows.mapInPandas(find_anchors, f"{_HASHES}, content long"), "anchors")
+    counts = stage(anchors.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1"),
+                   "shared-anchors")
+    held = stage(anchors.join(counts, "hash"), "held-anchors")
+    alike = stage(held.groupBy("hash", "content").agg(F.min(rank).alias("first"),
+                                                      F.count("*").alias("alike")), "contents")
+    is_later = rank > F.col("first")
+    judged = stage(held.join(alike, ["hash", "content"])
+                   .where(is_later | (F.col("alike") < F.col("holders")))
+                   .select("doc_id", "text_key", "hash", is_later.alias("later")), "judged-anchors")
+
+    texts = rows.join(stage(per_text(judged.where("not later")), "open-anchors"),
+                      F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("id_key")))
     windows = stage(texts.select("doc_id", "text_key", "text", "hashes")
                     .mapInPandas(find_open, _HASHES), "windows")
-    later = windows.join(shared(windows, "shared-windows"), "hash").where(rank > F.col("first"))
-    return per_text(later).withColumnRenamed("hashes", "windows")
+    firsts = stage(windows.groupBy("hash").agg(F.min(rank).alias("first"), F.max(rank).alias("end"))
+                   .where("first < end").select("hash", "first"), "shared-windows")
+    later = windows.join(firsts, "hash").where(is_later).select("doc_id", "text_key", "hash")
+    return per_text(later.unionByName(judged.where("later").drop("later"))).withColumnRenamed(
+        "hashes", "windows")
