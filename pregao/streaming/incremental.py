stream_daily_closes: a first load is written without merging it with an empty table

Symptom: The first load of daily closes grouped and shuffled its day bars twice.
Evidence: The plan cached the grouped bars, scanned the cache twice (for the months and for the merge) and grouped them again with an empty table: 5 exchanges, 179 MB shuffled over 0.08 GB.
Fix: While the table holds no rows, the grouped bars are written by month as they are. Later batches are merged as before.
Effect: at 1 GB of input CPU 552 -> 432 s, shuffle 1.87 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 0.97 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2169 -> 1452 s, shuffle 11.60 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 18.80 -> 6.31 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 581 -> 490 s, shuffle 1.87 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 0.97 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -129,12 +129,17 @@ def stream_latest_bars(bars: DataFrame, store: TableStore, checkpoint: str,
 
 def merge_daily_closes(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
     """Merge the batch's day bars into the month folders it touches."""
+    month = F.date_format("day", "yyyy-MM")
     per_day = (batch.filter(F.col("ts").isNotNull()).withColumn("day", day_of("ts"))
                .groupBy("ticker", "day")
-               .agg(F.max(F.struct("ts", "close")).alias("b"), F.count(F.lit(1)).alias("bars"))
-               .cache())
-    months = sorted(r[0] for r in per_day.select(F.date_format("day", "yyyy-MM")).distinct()
-                    .collect())
+               .agg(F.max(F.struct("ts", "close")).alias("b"), F.count(F.lit(1)).alias("bars")))
+    if not store.partitions(table):
+        # The first load, often years of bars, meets no stored rows: it is written as it is.
+        first = per_day.select("ticker", "day", "b.ts", "b.close", "bars", month.alias("month"))
+        store.replace_partitions(table, first, "month", [], tag=batch_id)
+        return
+    per_day = per_day.cache()
+    months = sorted(r[0] for r in per_day.select(month).distinct().collect())
     if not months:
         per_day.unpersist()
         return
@@ -142,8 +147,7 @@ def merge_daily_closes(store: TableStore, table: str, batch: DataFrame, batch_id
                .select("ticker", "day", F.struct("ts", "close").alias("b"), "bars"))
     merged = (current.unionByName(per_day).groupBy("ticker", "day")
               .agg(F.max("b").alias("b"), F.sum("bars").cast("long").alias("bars"))
-              .select("ticker", "day", "b.ts", "b.close", "bars",
-                      F.date_format("day", "yyyy-MM").alias("month")))
+              .select("ticker", "day", "b.ts", "b.close", "bars", month.alias("month")))
     store.replace_partitions(table, merged, "month", months, tag=batch_id)
     per_day.unpersist()
 

@@ -99,6 +99,34 @@ def test_replayed_batch_is_skipped(spark):
     assert total == batch.filter(F.col("ts").isNotNull()).count()
 
 
+def test_first_load_of_daily_closes_groups_bars_once(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pregao-stream-"))
+    plans, write = [], store.replace_partitions
+
+    def spy(name, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(name, df, *args, **kwargs)
+
+    monkeypatch.setattr(store, "replace_partitions", spy)
+    df = _bars(spark)
+    inc.merge_daily_closes(store, "daily_closes", df, 0)
+    assert plans[0].count("Exchange hashpartitioning") == 1 and "InMemory" not in plans[0]
+    inc.merge_daily_closes(store, "daily_closes", df, 1)
+    got = store.read("daily_closes", inc.DAILY_CLOSES)
+    expected = daily_bars(df).select("ticker", "day", "close", (2 * F.col("rows")).alias("bars"))
+    assert _key_rows(got, expected.columns) == _key_rows(expected, expected.columns)
+
+
+def test_daily_closes_begin_with_a_batch_without_times(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="pregao-stream-"))
+    df = _bars(spark)
+    inc.merge_daily_closes(store, "daily_closes", df.filter("ts IS NULL"), 0)
+    assert store.read("daily_closes", inc.DAILY_CLOSES).count() == 0
+    for batch_id, rows in enumerate([df, df.filter("ts IS NULL"), df.limit(0)], 1):
+        inc.merge_daily_closes(store, "daily_closes", rows, batch_id)
+        assert store.read("daily_closes", inc.DAILY_CLOSES).agg(F.sum("bars")).first()[0] == 15
+
+
 def test_run_status_stream_counts_repeated_lines_once(spark):
     t0 = dt.datetime(2024, 12, 27, 6, 0)
     lines = [(100, 1, t0, "Início da carga"), (100, 2, t0 + dt.timedelta(seconds=1), "ABCD3 -> Erro 429"),
