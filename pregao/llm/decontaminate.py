op8_contamination: benchmark passages are compared before anything is shuffled

Symptom: The search for benchmark passages shuffled every document's text, twice the size of the input in all.
Evidence: A document that shares one rare word with a passage was listed with the whole passage, and all texts were joined with these lists to compare them. Over 0.51 GB, 1009 MB were shuffled.
Fix: Words are searched together with the part of the document around them, so a place is compared where the document is read. Only true places are grouped and joined, by doc_id and text.
Effect: at 0.6 GB of input CPU 640 -> 544 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 3976 -> 3656 s, shuffle 7.40 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.12 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 0.6 GB of input CPU 381 -> 354 s, shuffle 0.09 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.53 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 243 -> 68 MB.

@@ -9,6 +9,9 @@ The search is a prefix-filtered set join:
 2. a joined word fixes where the window would lie; places that would run over
    either end of the document are dropped;
 3. the remaining places are compared word by word with the window.
+
+Words travel with the part of the document around them, so places are compared where
+the document is read, and only true ones are shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pregao.llm.staging import let, stage, text_key
 from pregao.sources.tables import read_table
 
 WINDOW = 10
+PART = 100
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -62,34 +66,39 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     but is not listed. Other columns are ignored.
     """
     windows = stage(with_prefix(stage(item_windows(items), "windows"), docs), "prefixes")
-    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    places = (words.select("doc_id", F.size("words").alias("n"),
-                           F.posexplode("words").alias("at", "word"))
+    # Each window that begins within a part ends within it too.
+    parts = let(words_of(F.col("text")), lambda words: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(PART)),
+        lambda first: F.slice(words, first, PART + WINDOW - 1)))
+    # One word per benchmark window, however many documents there are. Without the
+    # broadcast, every word of the documents would be shuffled along with its part.
+    rare = F.broadcast(windows.select("word"))
+    places = (docs.select("doc_id", text_key().alias("text_key"),
+                          F.posexplode(parts).alias("k", "part"))
+              .select("doc_id", "text_key", "k", "part", F.posexplode("part").alias("at", "word"))
+              .join(rare, "word", "left_semi")
               .join(windows, "word")
               .withColumn("start", F.col("at") - F.col("place"))
-              .where((F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("n"))))
-    possible = stage(
-        places.groupBy(F.col("doc_id").alias("id"))
-        .agg(F.collect_list(F.struct("start", "window", "items")).alias("places")), "places")
-
-    def verified(words: Column) -> Column:
-        found = F.filter(F.coalesce("places", F.array()), lambda p: F.slice(
-            words, p["start"] + 1, F.size(p["window"])) == p["window"])
-        hit = lambda f: F.array_distinct(F.flatten(F.transform(
-            f, lambda p: F.sequence(p["start"], p["start"] + F.size(p["window"]) - 1))))
-        ids = lambda f: F.sort_array(F.array_distinct(F.flatten(F.transform(
-            f, lambda p: F.transform(p["items"], lambda i: i.cast("string"))))))
-        return F.struct(F.size(words).cast("long").alias("n_words"),
-                        let(found, lambda f: F.struct(F.size(hit(f)).cast("long").alias("n_hit"),
-                                                      ids(f).alias("items"))).alias("f"))
-
+              .where((F.col("start") >= 0) & (F.col("start") < PART))
+              .where(F.slice("part", F.col("start") + 1, F.size("window")) == F.col("window")))
+    found = stage(
+        places.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("id_key"))
+        .agg(F.collect_list(F.struct(
+            (F.col("k") * PART + F.col("start")).alias("start"), F.size("window").alias("size"),
+            "items")).alias("places")), "places")
+
+    spots = F.array_distinct(F.flatten(F.transform(
+        "places", lambda p: F.sequence(p["start"], p["start"] + p["size"] - 1))))
+    ids = F.sort_array(F.array_distinct(F.flatten(F.transform(
+        "places", lambda p: F.transform(p["items"], lambda i: i.cast("string"))))))
+    hits = found.select("id", "id_key", F.size(spots).cast("long").alias("n_hit"), ids.alias("items"))
     # Null-safe, since a row without a doc_id has its places under the null key.
-    judged = (docs.select("doc_id", "text")
-              .join(possible, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-              .select("doc_id", text_key().alias("text_key"),
-                      let(words_of(F.col("text")), verified).alias("v")))
-    return judged.select("doc_id", "v.n_words", "v.f.n_hit", F.col("v.f.items").alias("items"),
-                         "text_key")
+    return (docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
+                        text_key().alias("text_key"))
+            .join(hits, F.col("doc_id").eqNullSafe(F.col("id"))
+                  & (F.col("text_key") == F.col("id_key")), "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"), "text_key"))
 
 
 def run_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -127,6 +127,32 @@ def test_contamination_matches_a_plain_search(spark, docs, request):
     same(got, docs, lambda r: (r["n_words"], r["n_hit"], tuple(r["items"])), benchmark_hits(items))
 
 
+def test_only_whole_benchmark_passages_are_shuffled(spark, monkeypatch):
+    """Made-up texts that share single words with the benchmark, and texts that hold a passage
+    of ten words or three, on every place around the ends of the parts that are searched."""
+    kept, stage = {}, decontaminate.stage
+
+    def spy(df, label):
+        kept[label] = stage(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(decontaminate, "stage", spy)
+    ten, three = [f"t{i}" for i in range(10)], ["x", "y", "z"]
+    own = [f"own{i}" for i in range(230)]
+    mixed = [w for pair in zip(ten + three, own) for w in pair]
+    rows = [(i, " ".join(mixed + own[:i])) for i in range(20)]
+    rows += [(1000 + at, " ".join(own[:at] + passage + own[at:end]))
+             for at in (0, 88, 91, 99, 100, 101, 191, 200, 230) for end in (at, 230)
+             for passage in (ten, three)]
+    rows += [(7, " ".join(ten)), (7, " ".join(ten)), (None, " ".join(three)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = [(1, " ".join(ten)), (2, " ".join(three))]
+    got = decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
+    same(got, docs, lambda r: (r["n_words"], r["n_hit"], tuple(r["items"])), benchmark_hits(items))
+    # Of the first twenty texts, none has a place.
+    assert {r["id"] for r in kept["places"].collect()} == {i for i, _ in rows[20:]}
+
+
 def test_empty_tables(spark, no_docs, odd_docs):
     items = spark.createDataFrame([], "item_id long, text string")
     assert quality.judge(no_docs).count() == 0
